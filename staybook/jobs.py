@@ -10,6 +10,8 @@ the session's `spark.checkpoint.dir` and return what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staybook.operators import availability, ids
@@ -25,7 +27,7 @@ from staybook.operators.conform import distinct_requests
 from staybook.operators.integrity import referential_audit as _referential_audit
 from staybook.operators.pricing import price_payments as _price_payments
 from staybook.operators.pricing import reconcile_payment_dates as _reconcile_payment_dates
-from staybook.plans import checks, reports
+from staybook.plans import checks, guests, ingest, quality, reports, rooms
 from staybook.plans.typed import typed_payment_requests
 from staybook.sources.tables import load_db, new_run_dir, write_table
 
@@ -207,3 +209,106 @@ def revenue_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_room_type(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_room_type(load_db(spark, root))
+
+
+# --- ingest ------------------------------------------------------------------------
+
+def _ingest_job(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    db = load_db(spark, root)
+    target = new_run_dir(spark, f"ingest-{kind}")
+    if kind == "reservations":
+        result = ingest.ingest_reservations(db["reservation_requests"], db)
+        ingest.write_ingest(result, target, "reservations", "reservation_requests")
+        batch = "reservation_requests"
+    elif kind == "payments":
+        result = ingest.ingest_payments(db["payment_requests"], db)
+        ingest.write_ingest(result, target, "payments", "payment_requests")
+        batch = "payment_requests"
+    else:
+        result = ingest.ingest_guests(db["guest_signups"], db)
+        ingest.write_ingest(result, target, "customers", "guest_signups")
+        batch = "guest_signups"
+    return spark.read.parquet(os.path.join(target, "decisions", batch))
+
+
+def ingest_reservations(spark: SparkSession, root: str) -> DataFrame:
+    """Appends accepted reservations and their log rows to a new target folder."""
+    return _ingest_job(spark, root, "reservations")
+
+
+def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_job(spark, root, "payments")
+
+
+def ingest_guests(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_job(spark, root, "customers")
+
+
+# --- guests, rooms and quality -------------------------------------------------------
+
+def guest_stay_history(spark: SparkSession, root: str) -> DataFrame:
+    return guests.guest_stay_history(load_db(spark, root))
+
+
+def repeat_guest_rate_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    return guests.repeat_guest_rate_by_origin(load_db(spark, root))
+
+
+def booking_lead_time_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return guests.booking_lead_time_by_location(load_db(spark, root))
+
+
+def guest_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return guests.guest_cohort_retention(load_db(spark, root))
+
+
+def top_guests_per_origin(spark: SparkSession, root: str) -> DataFrame:
+    return guests.top_guests_per_origin(load_db(spark, root))
+
+
+def spend_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    return guests.spend_by_age_band(load_db(spark, root))
+
+
+def consecutive_stays(spark: SparkSession, root: str) -> DataFrame:
+    return guests.consecutive_stays(load_db(spark, root))
+
+
+def guest_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return guests.guest_identity_clusters(load_db(spark, root))
+
+
+def travel_party_groups(spark: SparkSession, root: str) -> DataFrame:
+    return guests.travel_party_groups(load_db(spark, root))
+
+
+def room_occupancy_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return rooms.room_occupancy_by_month(load_db(spark, root))
+
+
+def daily_occupancy_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return rooms.daily_occupancy_by_location(load_db(spark, root))
+
+
+def room_availability_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return rooms.room_availability_gaps(load_db(spark, root))
+
+
+def stored_double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return rooms.stored_double_bookings(load_db(spark, root))
+
+
+def stay_length_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return rooms.stay_length_mismatches(load_db(spark, root))
+
+
+def stored_amount_drift(spark: SparkSession, root: str) -> DataFrame:
+    return quality.stored_amount_drift(load_db(spark, root))
+
+
+def payment_date_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return quality.payment_date_mismatches(load_db(spark, root))
+
+
+def unpaid_reservations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unpaid_reservations(load_db(spark, root))

@@ -15,12 +15,13 @@ from staybook.functions.columns import parse_date, parse_datetime, tinyint_or_nu
 
 
 def distinct_requests(raw: DataFrame) -> DataFrame:
-    """One row per delivered request.
+    """One row per delivered request: rows identical in every column count once.
 
-    Rows of a batch that share `seq` are exact copies, so de-duplicating on
-    `seq` alone equals a distinct over all columns and shuffles one column.
+    Rows of a batch that share `seq` are exact copies, so the result has one
+    row per `seq`. A plain distinct is a hash aggregate with a map-side
+    combine, cheaper than keeping the first row per `seq`.
     """
-    return raw.dropDuplicates(["seq"])
+    return raw.distinct()
 
 
 def conform_reservation_requests(raw: DataFrame) -> DataFrame:

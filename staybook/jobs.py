@@ -27,7 +27,7 @@ from staybook.operators.conform import distinct_requests
 from staybook.operators.integrity import referential_audit as _referential_audit
 from staybook.operators.pricing import price_payments as _price_payments
 from staybook.operators.pricing import reconcile_payment_dates as _reconcile_payment_dates
-from staybook.plans import checks, guests, ingest, quality, reports, rooms
+from staybook.plans import approx, checks, guests, ingest, models, quality, reports, rooms
 from staybook.plans.typed import typed_payment_requests
 from staybook.sources.tables import load_db, new_run_dir, write_table
 
@@ -312,3 +312,37 @@ def payment_date_mismatches(spark: SparkSession, root: str) -> DataFrame:
 
 def unpaid_reservations(spark: SparkSession, root: str) -> DataFrame:
     return quality.unpaid_reservations(load_db(spark, root))
+
+
+# --- approximate, sampling and models ------------------------------------------------
+
+def approx_distinct_guests_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_guests_by_location(load_db(spark, root))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_lead_time_quantiles(load_db(spark, root))
+
+
+def approx_top_rooms_by_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_rooms_by_bookings(load_db(spark, root))
+
+
+def sample_reservations_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sample_reservations_by_location(load_db(spark, root))
+
+
+def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.review_rating_model(load_db(spark, root))
+
+
+def guest_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.guest_segments(load_db(spark, root))
+
+
+def booking_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.booking_demand_forecast(load_db(spark, root))
+
+
+def payment_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return models.payment_anomaly_scores(load_db(spark, root))

@@ -47,15 +47,18 @@ def rank_by(df: DataFrame, order: str, rank_col: str = "_rank",
         cuts = sorted(set(int(c) for c in cuts))
         bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col(order)))
     tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count("*").alias("_n")).collect()
-    offsets, running = {}, 0
-    for row in sorted(sizes, key=lambda r: r["_bucket"]):
-        offsets[row["_bucket"]] = running
-        running += row["_n"]
-    offset = F.element_at(
-        F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o))]),
-        F.col("_bucket"),
-    )
+    if buckets == 1:
+        offset = F.lit(0)
+    else:
+        sizes = tagged.groupBy("_bucket").agg(F.count("*").alias("_n")).collect()
+        offsets, running = {}, 0
+        for row in sorted(sizes, key=lambda r: r["_bucket"]):
+            offsets[row["_bucket"]] = running
+            running += row["_n"]
+        offset = F.element_at(
+            F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o))]),
+            F.col("_bucket"),
+        )
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
     return tagged.withColumn(rank_col, (offset + within).cast("bigint")).drop("_bucket")
 

@@ -35,7 +35,7 @@ from staybook.plans.typed import (
     typed_reservation_requests,
 )
 from staybook.sources.catalog import TABLES
-from staybook.sources.tables import append_rows
+from staybook.sources.tables import append_rows, new_run_dir
 
 
 class BatchRejected(ValueError):
@@ -53,11 +53,11 @@ class IngestResult:
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    from staybook.sources.tables import shared_dir
-
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute once and cut lineage: writes the frame as a table under the
+    shared checkpoint folder and reads it back."""
+    path = new_run_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _first_reason(*reasons: F.Column) -> F.Column:
@@ -96,8 +96,8 @@ def ingest_reservations(raw: DataFrame, db: Mapping[str, DataFrame], on_error: s
 
     survivors = verdict.where(F.col("_reason").isNull())
     admitted = availability.admit(survivors, db["reservations"])
-    decided = verdict.join(admitted, "seq", "left").withColumn(
-        "_reason", F.coalesce(F.col("_reason"), F.col("reason"))).drop("accepted", "reason")
+    decided = _materialise(verdict.join(admitted, "seq", "left").withColumn(
+        "_reason", F.coalesce(F.col("_reason"), F.col("reason"))).drop("accepted", "reason"))
     floor = largest_id((db["reservations"], "reservation_id"), (typed, "reservation_id"))
     accepted_ids = assign_ids(decided.where(F.col("_reason").isNull()).select("seq", "reservation_id"),
                               "reservation_id", floor).withColumnRenamed("reservation_id", "_new_id")
@@ -137,8 +137,9 @@ def ingest_payments(raw: DataFrame, db: Mapping[str, DataFrame],
     survivors = verdict.where(F.col("_reason").isNull())
     pk = check_primary_key(survivors, "payment_id", db["payments"]) \
         .where(~F.col("accepted")).select("seq", F.lit("duplicate payment_id").alias("_dup"))
-    decided = verdict.join(pk, "seq", "left") \
-        .withColumn("_reason", F.coalesce(F.col("_reason"), F.col("_dup"))).drop("_dup")
+    decided = _materialise(verdict.join(pk, "seq", "left")
+                           .withColumn("_reason", F.coalesce(F.col("_reason"), F.col("_dup")))
+                           .drop("_dup"))
     floor = largest_id((db["payments"], "payment_id"), (typed, "payment_id"))
     new_ids = assign_ids(decided.where(F.col("_reason").isNull()).select("seq", "payment_id"),
                          "payment_id", floor).withColumnRenamed("payment_id", "_new_id")
@@ -168,8 +169,9 @@ def ingest_guests(raw: DataFrame, db: Mapping[str, DataFrame],
     passing = checked.where(F.col("_reason").isNull())
     pk = check_primary_key(passing, "customer_id", db["customers"]) \
         .where(~F.col("accepted")).select("seq", F.lit("duplicate customer_id").alias("_dup"))
-    decided = checked.join(pk, "seq", "left") \
-        .withColumn("_reason", F.coalesce(F.col("_reason"), F.col("_dup"))).drop("_dup")
+    decided = _materialise(checked.join(pk, "seq", "left")
+                           .withColumn("_reason", F.coalesce(F.col("_reason"), F.col("_dup")))
+                           .drop("_dup"))
     floor = largest_id((db["customers"], "customer_id"), (typed, "customer_id"))
     new_ids = assign_ids(decided.where(F.col("_reason").isNull()).select("seq", "customer_id"),
                          "customer_id", floor).withColumnRenamed("customer_id", "_new_id")

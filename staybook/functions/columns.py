@@ -122,3 +122,18 @@ def epoch_seconds(ts: Column | str) -> Column:
     t = _c(ts)
     days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
     return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
+def duckdb_datetime(col: str) -> str:
+    """DuckDB text of `parse_datetime`, for statements that state results."""
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} "
+            f"[0-9]{{2}}:[0-5][0-9]:[0-5][0-9]') THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END")
+
+
+def duckdb_date(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END")
+
+
+def duckdb_tinyint(col: str) -> str:
+    return f"CASE WHEN {col} BETWEEN -128 AND 127 THEN CAST({col} AS TINYINT) END"

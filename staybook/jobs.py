@@ -30,6 +30,7 @@ from staybook.operators.pricing import reconcile_payment_dates as _reconcile_pay
 from staybook.plans import approx, checks, guests, ingest, models, quality, reports, rooms
 from staybook.plans.typed import typed_payment_requests
 from staybook.sources.tables import load_db, new_run_dir, write_table
+from staybook.streaming import streams
 
 
 def conform_reservation_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -346,3 +347,52 @@ def booking_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return models.payment_anomaly_scores(load_db(spark, root))
+
+
+# --- streams, run until the input is used up -------------------------------------------
+
+def _run_stream(spark: SparkSession, root: str, label: str, start) -> str:
+    run = new_run_dir(spark, label)
+    out = os.path.join(run, "out")
+    start(spark, root, out, os.path.join(run, "checkpoint")).awaitTermination()
+    return out
+
+
+def stream_bookings_per_day(spark: SparkSession, root: str) -> DataFrame:
+    out = _run_stream(spark, root, "bookings-per-day", streams.stream_bookings_per_day)
+    return streams.latest_snapshot(spark, out, "bookings_per_day", streams.BOOKINGS_PER_DAY)
+
+
+def stream_revenue_by_location(spark: SparkSession, root: str) -> DataFrame:
+    out = _run_stream(spark, root, "revenue-by-location", streams.stream_revenue_by_location)
+    return streams.latest_snapshot(spark, out, "revenue_by_location", streams.REVENUE_BY_LOCATION)
+
+
+def stream_conflict_alerts(spark: SparkSession, root: str) -> DataFrame:
+    out = _run_stream(spark, root, "conflict-alerts", streams.stream_conflict_alerts)
+    return streams.committed_rows(spark, out, "conflict_alerts", streams.CONFLICT_ALERTS)
+
+
+def stream_dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
+    out = _run_stream(spark, root, "dedupe-requests", streams.stream_dedupe_requests)
+    return spark.read.parquet(os.path.join(out, "reservation_requests"))
+
+
+def stream_admit_reservations(spark: SparkSession, root: str) -> DataFrame:
+    out = _run_stream(spark, root, "admit-reservations", streams.stream_admit_reservations)
+    return streams.committed_rows(spark, out, "decisions", streams.DECISION_SCHEMAS["reservations"])
+
+
+def stream_price_payments(spark: SparkSession, root: str) -> DataFrame:
+    out = _run_stream(spark, root, "price-payments", streams.stream_price_payments)
+    return streams.committed_rows(spark, out, "decisions", streams.DECISION_SCHEMAS["payments"])
+
+
+def stream_ingest_guests(spark: SparkSession, root: str) -> DataFrame:
+    out = _run_stream(spark, root, "ingest-guests", streams.stream_ingest_guests)
+    return streams.committed_rows(spark, out, "decisions", streams.DECISION_SCHEMAS["customers"])
+
+
+def stream_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    out = _run_stream(spark, root, "audit-log", streams.stream_audit_log)
+    return streams.committed_rows(spark, out, "audit_log", streams.TABLES["audit_log"].schema)

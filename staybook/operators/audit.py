@@ -76,3 +76,23 @@ def audit_log_gaps(audit_log: DataFrame, reservations: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("reservation_id"), F.lit("unparsed").alias("problem"))
     return missing.unionByName(repeated).unionByName(unknown).unionByName(mismatch) \
         .unionByName(unparsed)
+
+
+AUDIT_LOG_GAPS_SQL = """
+WITH l AS (
+  SELECT log_id,
+    CASE WHEN regexp_full_match(log_details, 'Room Reserved - Reservation ID: [0-9]+, Room ID: [0-9]+')
+      THEN TRY_CAST(regexp_extract(log_details, 'Reservation ID: ([0-9]+)', 1) AS BIGINT) END AS rid,
+    CASE WHEN regexp_full_match(log_details, 'Room Reserved - Reservation ID: [0-9]+, Room ID: [0-9]+')
+      THEN TRY_CAST(regexp_extract(log_details, 'Room ID: ([0-9]+)', 1) AS BIGINT) END AS room
+  FROM audit_log),
+p AS (SELECT * FROM l WHERE rid IS NOT NULL AND room IS NOT NULL),
+n AS (SELECT rid, COUNT(*) AS k FROM p GROUP BY rid)
+SELECT reservation_id, 'missing' AS problem FROM reservations r
+  WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.rid = r.reservation_id)
+UNION ALL SELECT rid, 'repeated' FROM n WHERE k >= 2
+UNION ALL SELECT rid, 'unknown' FROM n WHERE NOT EXISTS (SELECT 1 FROM reservations r WHERE r.reservation_id = n.rid)
+UNION ALL SELECT DISTINCT p.rid, 'room mismatch' FROM p JOIN reservations r ON r.reservation_id = p.rid
+  WHERE p.room <> r.room_id
+UNION ALL SELECT CAST(NULL AS BIGINT), 'unparsed' FROM l WHERE rid IS NULL OR room IS NULL
+"""

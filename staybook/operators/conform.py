@@ -58,3 +58,25 @@ def column_list(flags: list[tuple[str, F.Column]]) -> F.Column:
     """Names whose flag is true, in the given order, joined by ','; NULL when none."""
     joined = F.concat_ws(",", *[F.when(flag, F.lit(name)) for name, flag in flags])
     return F.when(joined != "", joined)
+
+
+def _sql():
+    from staybook.functions.columns import duckdb_datetime as dt
+    from staybook.functions.columns import duckdb_tinyint as tiny
+
+    reservations = f"""
+SELECT seq, reservation_id, customer_id, {tiny('service_id')} AS service_id,
+  {tiny('reservation_item_id')} AS reservation_item_id, room_id,
+  {dt('reservation_date')} AS reservation_date, reservation_location, number_of_stay,
+  {dt('checkin_date')} AS checkin_date, {dt('checkout_date')} AS checkout_date
+FROM (SELECT DISTINCT * FROM reservation_requests)
+"""
+    payments = f"""
+SELECT seq, payment_id, customer_id, reservation_id, {dt('payment_date')} AS payment_date,
+  {tiny('paymenttype_id')} AS paymenttype_id, amount
+FROM (SELECT DISTINCT * FROM payment_requests)
+"""
+    return reservations, payments
+
+
+CONFORM_RESERVATION_REQUESTS_SQL, CONFORM_PAYMENT_REQUESTS_SQL = _sql()

@@ -74,3 +74,14 @@ def assign_ids(df: DataFrame, id_col: str, floor: int, order: str = "seq") -> Da
     new_ids = ranked.select(order, (F.lit(floor) + F.col("_rank")).alias("_new_id"))
     out = df.join(new_ids, order, "left")
     return out.withColumn(id_col, F.coalesce(F.col(id_col), F.col("_new_id"))).drop("_new_id")
+
+
+ASSIGN_RESERVATION_IDS_SQL = """
+WITH q AS (SELECT DISTINCT seq, reservation_id FROM reservation_requests),
+m AS (SELECT GREATEST(COALESCE((SELECT MAX(reservation_id) FROM reservations), 0),
+                      COALESCE((SELECT MAX(reservation_id) FROM q), 0)) AS top)
+SELECT seq, reservation_id FROM q WHERE reservation_id IS NOT NULL
+UNION ALL
+SELECT seq, (SELECT top FROM m) + row_number() OVER (ORDER BY seq) AS reservation_id
+FROM q WHERE reservation_id IS NULL
+"""

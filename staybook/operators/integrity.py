@@ -205,3 +205,14 @@ def update_cascade(db: Mapping[str, DataFrame], parent: str,
                     "rows_changed")
         report = changed if report is None else report.unionByName(changed)
     return tables, report
+
+
+def _referential_audit_sql() -> str:
+    parts = [f"""SELECT '{r.child}' AS child_table, '{r.column}' AS child_column,
+  CAST(COUNT(*) AS BIGINT) AS orphans FROM {r.child} c
+WHERE c.{r.column} IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM {r.parent} p WHERE p.{r.parent_key} = c.{r.column})""" for r in REFERENCES]
+    return "\nUNION ALL\n".join(parts)
+
+
+REFERENTIAL_AUDIT_SQL = _referential_audit_sql()

@@ -88,3 +88,37 @@ def reconcile_payment_dates(typed: DataFrame, db: Mapping[str, DataFrame]) -> Da
     date, ok, reason = reconcile_columns(F.col("payment_date"), F.col("_bad_payment_date"))
     return joined.select("seq", date.alias("payment_date"), ok.alias("accepted"),
                          reason.alias("reason"))
+
+
+def _sql():
+    from staybook.functions.columns import duckdb_datetime as dt
+
+    lookup = """
+WITH q AS (SELECT DISTINCT * FROM payment_requests),
+c AS (
+  SELECT r.reservation_id, r.reservation_date,
+    CAST(r.number_of_stay * (ro.price_per_night + ri.price + s.price) AS DECIMAL(18,2)) AS charge
+  FROM reservations r
+  LEFT JOIN rooms ro ON ro.room_id = r.room_id
+  LEFT JOIN reservation_items ri ON ri.reservation_item_id = r.reservation_item_id
+  LEFT JOIN services s ON s.service_id = r.service_id)
+"""
+    price = lookup + """
+SELECT q.seq, q.reservation_id, c.charge AS amount
+FROM q LEFT JOIN c ON c.reservation_id = q.reservation_id
+"""
+    reconcile = lookup + f"""
+SELECT seq, payment_date, reason IS NULL AS accepted, reason FROM (
+  SELECT q.seq,
+    CASE WHEN q.payment_date IS NOT NULL AND {dt('q.payment_date')} IS NULL THEN NULL
+         WHEN c.reservation_id IS NOT NULL AND q.payment_date IS NULL THEN c.reservation_date
+         ELSE {dt('q.payment_date')} END AS payment_date,
+    CASE WHEN q.payment_date IS NOT NULL AND {dt('q.payment_date')} IS NULL THEN 'Invalid payment date'
+         WHEN c.reservation_id IS NOT NULL AND q.payment_date IS NOT NULL
+              AND {dt('q.payment_date')} <> c.reservation_date THEN '{DATE_MISMATCH}' END AS reason
+  FROM q LEFT JOIN c ON c.reservation_id = q.reservation_id)
+"""
+    return price, reconcile
+
+
+PRICE_PAYMENTS_SQL, RECONCILE_PAYMENT_DATES_SQL = _sql()

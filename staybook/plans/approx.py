@@ -62,3 +62,9 @@ def sample_reservations_by_location(db: Mapping[str, DataFrame], fraction: float
     scale = 1 << 30
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("reservation_id")), F.lit(scale))
     return db["reservations"].where(u < F.lit(int(fraction * scale)))
+
+
+APPROX_TOP_ROOMS_BY_BOOKINGS_SQL = """
+SELECT room_id, CAST(COUNT(*) AS DOUBLE) AS bookings FROM reservations
+GROUP BY room_id ORDER BY bookings DESC, room_id LIMIT 20
+"""

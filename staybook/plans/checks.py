@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from staybook.functions.columns import (
     bad_date,
     bad_datetime,
+    duckdb_date,
+    duckdb_datetime,
     out_of_tinyint,
     too_long,
 )
@@ -142,4 +144,116 @@ def signup_known_emails(raw: DataFrame, db: Mapping[str, DataFrame]) -> DataFram
         .select("seq", key("email").alias("_email"))
     known = db["customers"].where(F.col("email").isNotNull()) \
         .select("customer_id", key("email").alias("_email"))
-    return signups.join(known, "_email").select("seq", "customer_id")
+    return signups.join(known, "_email").select("seq", "customer_id").distinct()
+
+
+# --- DuckDB statements of the same results ---------------------------------------------
+
+def _flags_sql(flags: list[tuple[str, str]]) -> str:
+    parts = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in flags)
+    return f"NULLIF(concat_ws(',', {parts}), '')"
+
+
+NULL_CHECK_GUEST_SIGNUPS_SQL = f"""
+SELECT seq, l IS NULL AS accepted, l AS null_columns FROM (
+  SELECT seq, {_flags_sql([(c, f"{c} IS NULL") for c in GUEST_TEXT])} AS l
+  FROM (SELECT DISTINCT * FROM guest_signups))
+"""
+
+DOMAIN_CHECK_GUEST_SIGNUPS_SQL = f"""
+SELECT seq, l IS NULL AS accepted, l AS failed_columns FROM (
+  SELECT seq, {_flags_sql([
+      ("first_name", "length(first_name) > 50"), ("last_name", "length(last_name) > 50"),
+      ("email", "length(email) > 100"),
+      ("date_of_birth", "date_of_birth IS NOT NULL AND " + duckdb_date("date_of_birth") + " IS NULL"),
+      ("origin", "length(origin) > 50"), ("phone_number", "length(phone_number) > 20")])} AS l
+  FROM (SELECT DISTINCT * FROM guest_signups))
+"""
+
+DOMAIN_CHECK_RESERVATION_REQUESTS_SQL = f"""
+SELECT seq, l IS NULL AS accepted, l AS failed_columns FROM (
+  SELECT seq, {_flags_sql([
+      ("service_id", "service_id NOT BETWEEN -128 AND 127"),
+      ("reservation_item_id", "reservation_item_id NOT BETWEEN -128 AND 127"),
+      ("reservation_date", "reservation_date IS NOT NULL AND " + duckdb_datetime("reservation_date") + " IS NULL"),
+      ("reservation_location", "length(reservation_location) > 50"),
+      ("checkin_date", "checkin_date IS NOT NULL AND " + duckdb_datetime("checkin_date") + " IS NULL"),
+      ("checkout_date", "checkout_date IS NOT NULL AND " + duckdb_datetime("checkout_date") + " IS NULL")])} AS l
+  FROM (SELECT DISTINCT * FROM reservation_requests))
+"""
+
+
+def _duplicate_key_sql(batch: str, key: str, stored: str) -> str:
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM {batch} WHERE {key} IS NOT NULL),
+f AS (SELECT {key}, MIN(seq) AS s FROM d GROUP BY {key})
+SELECT d.seq, d.{key},
+  (d.seq = f.s AND NOT EXISTS (SELECT 1 FROM {stored} t WHERE t.{key} = d.{key})) AS accepted
+FROM d JOIN f ON f.{key} = d.{key}
+"""
+
+
+DUPLICATE_KEY_CHECK_RESERVATION_REQUESTS_SQL = _duplicate_key_sql(
+    "reservation_requests", "reservation_id", "reservations")
+DUPLICATE_KEY_CHECK_PAYMENT_REQUESTS_SQL = _duplicate_key_sql(
+    "payment_requests", "payment_id", "payments")
+
+
+def _orphan_sql(batch: str, refs: list[tuple[str, str]]) -> str:
+    parts = [f"""SELECT DISTINCT seq, '{col}' AS broken_key FROM {batch} b
+WHERE b.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{TABLES[parent].key} = b.{col})"""
+             for col, parent in refs]
+    return "\nUNION ALL\n".join(parts)
+
+
+ORPHAN_CHECK_RESERVATION_REQUESTS_SQL = _orphan_sql("reservation_requests", RESERVATION_REFS)
+ORPHAN_CHECK_PAYMENT_REQUESTS_SQL = _orphan_sql("payment_requests", PAYMENT_REFS)
+
+VALIDATE_REVIEWS_SQL = f"""
+SELECT review_id, reason IS NULL AS accepted, reason FROM (
+  SELECT review_id, CASE
+    WHEN {_flags_sql([(c, f"{c} IS NULL") for c in TABLES["reviews"].columns])} IS NOT NULL
+      THEN 'missing value: ' || {_flags_sql([(c, f"{c} IS NULL") for c in TABLES["reviews"].columns])}
+    WHEN customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = v.customer_id)
+      THEN 'unknown customer_id'
+    WHEN reservation_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM reservations r WHERE r.reservation_id = v.reservation_id)
+      THEN 'unknown reservation_id'
+  END AS reason
+  FROM reviews v)
+"""
+
+DELETE_GUESTS_RESTRICTED_SQL = """
+SELECT c.customer_id, NOT (
+  EXISTS (SELECT 1 FROM reservations r WHERE r.customer_id = c.customer_id)
+  OR EXISTS (SELECT 1 FROM payments p WHERE p.customer_id = c.customer_id)
+  OR EXISTS (SELECT 1 FROM reviews v WHERE v.customer_id = c.customer_id)) AS deleted
+FROM (SELECT DISTINCT customer_id FROM customers WHERE customer_id % 10 = 0) c
+"""
+
+RENUMBER_CUSTOMERS_CASCADE_SQL = """
+WITH m AS (SELECT DISTINCT customer_id FROM customers WHERE customer_id % 100 = 7)
+SELECT 'customers' AS table_name, 'customer_id' AS column_name,
+  CAST((SELECT COUNT(*) FROM customers WHERE customer_id IN (SELECT customer_id FROM m)) AS BIGINT) AS rows_changed
+UNION ALL SELECT 'reservations', 'customer_id',
+  CAST((SELECT COUNT(*) FROM reservations WHERE customer_id IN (SELECT customer_id FROM m)) AS BIGINT)
+UNION ALL SELECT 'payments', 'customer_id',
+  CAST((SELECT COUNT(*) FROM payments WHERE customer_id IN (SELECT customer_id FROM m)) AS BIGINT)
+UNION ALL SELECT 'reviews', 'customer_id',
+  CAST((SELECT COUNT(*) FROM reviews WHERE customer_id IN (SELECT customer_id FROM m)) AS BIGINT)
+"""
+
+DEDUPE_RESERVATION_REQUESTS_SQL = """
+SELECT MIN(seq) AS first_seq, CAST(COUNT(DISTINCT seq) AS BIGINT) AS submissions,
+  CAST(COUNT(*) AS BIGINT) AS deliveries
+FROM reservation_requests
+GROUP BY reservation_id, customer_id, service_id, reservation_item_id, room_id, reservation_date,
+  reservation_location, number_of_stay, checkin_date, checkout_date
+HAVING COUNT(*) > 1
+"""
+
+SIGNUP_KNOWN_EMAILS_SQL = """
+SELECT DISTINCT s.seq, c.customer_id
+FROM guest_signups s JOIN customers c
+  ON lower(regexp_replace(s.email, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(c.email, '^\\s+|\\s+$', '', 'g'))
+WHERE s.email IS NOT NULL
+"""

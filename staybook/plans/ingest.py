@@ -78,9 +78,12 @@ def _strict(decisions: DataFrame, on_error: str) -> None:
 
 
 def ingest_reservations(raw: DataFrame, db: Mapping[str, DataFrame], on_error: str = "reject",
-                        now: datetime | None = None) -> IngestResult:
+                        now: datetime | None = None, id_floor: int = 0) -> IngestResult:
     """Validate booking requests, admit those that keep rooms free, assign ids
-    and build the reservations and audit-log rows to append."""
+    and build the reservations and audit-log rows to append.
+
+    New ids start above every stored and supplied id and above `id_floor`
+    (ids already handed out by earlier batches)."""
     typed = typed_reservation_requests(raw)
     required = [c for c in TABLES["reservations"].columns if c != "reservation_id"]
     base_reason = problems(typed, required)
@@ -98,7 +101,8 @@ def ingest_reservations(raw: DataFrame, db: Mapping[str, DataFrame], on_error: s
     admitted = availability.admit(survivors, db["reservations"])
     decided = _materialise(verdict.join(admitted, "seq", "left").withColumn(
         "_reason", F.coalesce(F.col("_reason"), F.col("reason"))).drop("accepted", "reason"))
-    floor = largest_id((db["reservations"], "reservation_id"), (typed, "reservation_id"))
+    floor = max(id_floor, largest_id((db["reservations"], "reservation_id"),
+                                     (typed, "reservation_id")))
     accepted_ids = assign_ids(decided.where(F.col("_reason").isNull()).select("seq", "reservation_id"),
                               "reservation_id", floor).withColumnRenamed("reservation_id", "_new_id")
     decided = decided.join(accepted_ids, "seq", "left").withColumn(
@@ -117,7 +121,7 @@ def ingest_reservations(raw: DataFrame, db: Mapping[str, DataFrame], on_error: s
 
 
 def ingest_payments(raw: DataFrame, db: Mapping[str, DataFrame],
-                    on_error: str = "reject") -> IngestResult:
+                    on_error: str = "reject", id_floor: int = 0) -> IngestResult:
     """Validate payment requests, price and date them from their reservation,
     assign ids and build the payment rows to append."""
     typed = typed_payment_requests(raw)
@@ -140,7 +144,7 @@ def ingest_payments(raw: DataFrame, db: Mapping[str, DataFrame],
     decided = _materialise(verdict.join(pk, "seq", "left")
                            .withColumn("_reason", F.coalesce(F.col("_reason"), F.col("_dup")))
                            .drop("_dup"))
-    floor = largest_id((db["payments"], "payment_id"), (typed, "payment_id"))
+    floor = max(id_floor, largest_id((db["payments"], "payment_id"), (typed, "payment_id")))
     new_ids = assign_ids(decided.where(F.col("_reason").isNull()).select("seq", "payment_id"),
                          "payment_id", floor).withColumnRenamed("payment_id", "_new_id")
     decided = decided.join(new_ids, "seq", "left").withColumn(
@@ -161,7 +165,7 @@ def ingest_payments(raw: DataFrame, db: Mapping[str, DataFrame],
 
 
 def ingest_guests(raw: DataFrame, db: Mapping[str, DataFrame],
-                  on_error: str = "reject") -> IngestResult:
+                  on_error: str = "reject", id_floor: int = 0) -> IngestResult:
     """Validate guest sign-ups, assign customer ids and build the rows to append."""
     typed = typed_guest_signups(raw)
     required = [c for c in TABLES["customers"].columns if c != "customer_id"]
@@ -172,7 +176,7 @@ def ingest_guests(raw: DataFrame, db: Mapping[str, DataFrame],
     decided = _materialise(checked.join(pk, "seq", "left")
                            .withColumn("_reason", F.coalesce(F.col("_reason"), F.col("_dup")))
                            .drop("_dup"))
-    floor = largest_id((db["customers"], "customer_id"), (typed, "customer_id"))
+    floor = max(id_floor, largest_id((db["customers"], "customer_id"), (typed, "customer_id")))
     new_ids = assign_ids(decided.where(F.col("_reason").isNull()).select("seq", "customer_id"),
                          "customer_id", floor).withColumnRenamed("customer_id", "_new_id")
     decided = decided.join(new_ids, "seq", "left").withColumn(

@@ -128,3 +128,30 @@ SELECT reservation_id, number_of_stay,
 FROM reservations
 WHERE number_of_stay <> CAST(checkout_date AS DATE) - CAST(checkin_date AS DATE)
 """
+
+
+ROOM_AVAILABILITY_GAPS_SQL = """
+WITH b AS (
+  SELECT r.room_id, r.reservation_id,
+    GREATEST(r.checkin_date, TIMESTAMP '2025-11-01 00:00:00') AS lo,
+    LEAST(r.checkout_date, TIMESTAMP '2026-04-01 00:00:00') AS hi
+  FROM reservations r
+  WHERE r.room_id IN (SELECT room_id FROM rooms)
+    AND LEAST(r.checkout_date, TIMESTAMP '2026-04-01 00:00:00')
+        > GREATEST(r.checkin_date, TIMESTAMP '2025-11-01 00:00:00')),
+s AS (
+  SELECT *, MAX(hi) OVER (PARTITION BY room_id ORDER BY lo, reservation_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM b),
+t AS (
+  SELECT *, SUM(CASE WHEN prior IS NULL OR lo > prior THEN 1 ELSE 0 END)
+    OVER (PARTITION BY room_id ORDER BY lo, reservation_id ROWS UNBOUNDED PRECEDING) AS run FROM s),
+i AS (SELECT room_id, run, MIN(lo) AS st, MAX(hi) AS en FROM t GROUP BY room_id, run),
+o AS (SELECT *, LAG(en) OVER (PARTITION BY room_id ORDER BY st) AS prev_end,
+             LEAD(st) OVER (PARTITION BY room_id ORDER BY st) AS next_start FROM i),
+g AS (
+  SELECT room_id, COALESCE(prev_end, TIMESTAMP '2025-11-01 00:00:00') AS free_from, st AS free_until FROM o
+  UNION ALL SELECT room_id, en, TIMESTAMP '2026-04-01 00:00:00' FROM o WHERE next_start IS NULL
+  UNION ALL SELECT DISTINCT room_id, TIMESTAMP '2025-11-01 00:00:00', TIMESTAMP '2026-04-01 00:00:00'
+    FROM rooms WHERE room_id NOT IN (SELECT room_id FROM b))
+SELECT room_id, free_from, free_until FROM g WHERE free_until > free_from
+"""

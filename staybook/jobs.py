@@ -29,7 +29,7 @@ from staybook.operators.pricing import price_payments as _price_payments
 from staybook.operators.pricing import reconcile_payment_dates as _reconcile_payment_dates
 from staybook.plans import approx, checks, guests, ingest, models, quality, reports, rooms
 from staybook.plans.typed import typed_payment_requests
-from staybook.sources.tables import load_db, new_run_dir, write_table
+from staybook.sources.tables import load_db, materialise, new_run_dir, write_table
 from staybook.streaming import streams
 
 
@@ -112,16 +112,20 @@ def signup_known_emails(spark: SparkSession, root: str) -> DataFrame:
 
 # --- booking rules -----------------------------------------------------------
 
+def _staged_requests(db) -> DataFrame:
+    """The conformed booking batch, staged once as a table: the interval
+    operators read it several times."""
+    return materialise(_conform_reservation_requests(db["reservation_requests"]), "requests")
+
+
 def room_conflicts(spark: SparkSession, root: str) -> DataFrame:
     db = load_db(spark, root)
-    typed = _conform_reservation_requests(db["reservation_requests"])
-    return availability.room_conflicts(typed, db["reservations"])
+    return availability.room_conflicts(_staged_requests(db), db["reservations"])
 
 
 def admit_reservations(spark: SparkSession, root: str) -> DataFrame:
     db = load_db(spark, root)
-    typed = _conform_reservation_requests(db["reservation_requests"])
-    return availability.admit_reservations(typed, db["reservations"])
+    return availability.admit_reservations(_staged_requests(db), db["reservations"])
 
 
 def assign_reservation_ids(spark: SparkSession, root: str) -> DataFrame:

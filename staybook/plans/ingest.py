@@ -2,9 +2,9 @@
 
 Each ingest validates a batch, decides every distinct request once, assigns
 ids to the accepted ones and produces the rows to append. Decisions are
-materialised with a reliable checkpoint before anything is written, so the
-appended rows, the audit-log rows and the quarantine all come from the same
-decisions even when a task is retried.
+materialised as tables in the shared checkpoint folder before anything is
+written, so the appended rows, the audit-log rows and the quarantine all
+come from the same decisions even when a task is retried.
 
 `on_error="reject"` treats each request as its own insert: bad ones go to
 the quarantine with a reason. `on_error="raise"` refuses the whole batch if
@@ -35,7 +35,7 @@ from staybook.plans.typed import (
     typed_reservation_requests,
 )
 from staybook.sources.catalog import TABLES
-from staybook.sources.tables import append_rows, new_run_dir
+from staybook.sources.tables import append_rows, materialise
 
 
 class BatchRejected(ValueError):
@@ -53,11 +53,7 @@ class IngestResult:
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Compute once and cut lineage: writes the frame as a table under the
-    shared checkpoint folder and reads it back."""
-    path = new_run_dir(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return materialise(df, "ingest-stage")
 
 
 def _first_reason(*reasons: F.Column) -> F.Column:

@@ -114,3 +114,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), "staybook-runs", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialise(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute a frame once and cut its lineage: writes it as a table in a new
+    folder under the shared checkpoint folder and reads it back. Later steps
+    that use the frame several times then scan the table instead of
+    recomputing it, and a lost executor costs a re-read, not a recompute."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -163,11 +163,17 @@ def stream_conflict_alerts(spark: SparkSession, root: str, out: str, checkpoint:
     return _start(raw.dropDuplicates(["seq"]), checkpoint, alert, "append", available_now)
 
 
-def _incremental(spark: SparkSession, root: str, out: str, table: str, key: str,
-                 run: Callable) -> Callable[[DataFrame, int], None]:
+def _incremental(spark: SparkSession, root: str, out: str, table: str, batch_name: str,
+                 key: str, run: Callable) -> Callable[[DataFrame, int], None]:
     """A foreachBatch body that ingests each micro-batch against the stored
-    tables plus the rows earlier micro-batches accepted."""
+    tables plus the rows earlier micro-batches accepted.
+
+    New ids must stay clear of ids that requests supply later, which a
+    stream cannot know. Each run therefore starts its numbering above every
+    id supplied in the input present when the run starts; a run over the
+    whole input numbers exactly like the batch ingest."""
     stored = load_db(spark, root)
+    floor0 = largest_id((stored[batch_name], key))
     log = BatchLog(spark, out)
     decisions_schema = DECISION_SCHEMAS[table]
 
@@ -178,7 +184,7 @@ def _incremental(spark: SparkSession, root: str, out: str, table: str, key: str,
         fresh = batch.join(earlier.select("seq"), "seq", "left_anti")
         added = log.read(table, TABLES[table].schema, before=batch_id)
         db = stored.with_tables(**{table: stored[table].unionByName(added)})
-        floor = largest_id((earlier, key))
+        floor = max(floor0, largest_id((earlier, key)))
         result = run(fresh, db, floor)
         log.write(result.rows, table, batch_id)
         log.write(result.quarantine, "quarantine", batch_id)
@@ -193,7 +199,8 @@ def stream_admit_reservations(spark: SparkSession, root: str, out: str, checkpoi
     """Admits booking requests as they arrive, with the rules of the batch
     ingest; accepted stays of earlier micro-batches block later requests."""
     raw = read_stream(spark, root, "reservation_requests", max_files_per_trigger)
-    body = _incremental(spark, root, out, "reservations", "reservation_id",
+    body = _incremental(spark, root, out, "reservations", "reservation_requests",
+                        "reservation_id",
                         lambda b, db, floor: ingest.ingest_reservations(b, db, id_floor=floor))
     return _start(raw, checkpoint, body, "append", available_now)
 
@@ -202,7 +209,7 @@ def stream_price_payments(spark: SparkSession, root: str, out: str, checkpoint:
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     raw = read_stream(spark, root, "payment_requests", max_files_per_trigger)
-    body = _incremental(spark, root, out, "payments", "payment_id",
+    body = _incremental(spark, root, out, "payments", "payment_requests", "payment_id",
                         lambda b, db, floor: ingest.ingest_payments(b, db, id_floor=floor))
     return _start(raw, checkpoint, body, "append", available_now)
 
@@ -211,7 +218,7 @@ def stream_ingest_guests(spark: SparkSession, root: str, out: str, checkpoint: s
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     raw = read_stream(spark, root, "guest_signups", max_files_per_trigger)
-    body = _incremental(spark, root, out, "customers", "customer_id",
+    body = _incremental(spark, root, out, "customers", "guest_signups", "customer_id",
                         lambda b, db, floor: ingest.ingest_guests(b, db, id_floor=floor))
     return _start(raw, checkpoint, body, "append", available_now)
 

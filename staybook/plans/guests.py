@@ -248,3 +248,32 @@ def travel_party_groups(db: Mapping[str, DataFrame]) -> DataFrame:
     comps = with_sizes(connected_components(links))
     return comps.select(F.col("node").alias("customer_id"), F.col("component").alias("group_id"),
                         F.col("size").cast("bigint").alias("group_size"))
+
+
+def _components_sql(edges: str, node: str, comp: str, size: str) -> str:
+    return f"""
+WITH RECURSIVE
+e AS ({edges}),
+u AS (SELECT src, dst FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+reach(n, m) AS (SELECT src, dst FROM u UNION SELECT r.n, u.dst FROM reach r JOIN u ON u.src = r.m),
+c AS (SELECT n, LEAST(n, MIN(m)) AS comp FROM reach GROUP BY n)
+SELECT n AS {node}, comp AS {comp}, CAST(COUNT(*) OVER (PARTITION BY comp) AS BIGINT) AS {size} FROM c
+"""
+
+
+GUEST_IDENTITY_CLUSTERS_SQL = _components_sql("""
+  SELECT a.customer_id AS src, b.customer_id AS dst FROM customers a JOIN customers b
+    ON lower(regexp_replace(a.email, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(b.email, '^\\s+|\\s+$', '', 'g'))
+  UNION
+  SELECT a.customer_id, b.customer_id FROM customers a JOIN customers b
+    ON regexp_replace(a.phone_number, '[^0-9]', '', 'g') = regexp_replace(b.phone_number, '[^0-9]', '', 'g')
+   AND length(regexp_replace(a.phone_number, '[^0-9]', '', 'g')) >= 7""",
+    "customer_id", "cluster_id", "cluster_size")
+
+TRAVEL_PARTY_GROUPS_SQL = _components_sql("""
+  SELECT x.customer_id AS src, r.customer_id AS dst
+  FROM (SELECT reservation_id, customer_id FROM payments
+        UNION SELECT reservation_id, customer_id FROM reviews) x
+  JOIN reservations r ON r.reservation_id = x.reservation_id
+  WHERE x.customer_id IS NOT NULL AND r.customer_id IS NOT NULL AND x.customer_id <> r.customer_id""",
+    "customer_id", "group_id", "group_size")

@@ -33,15 +33,18 @@ def _c(col: Column | str) -> Column:
 
 def parse_datetime(text: Column | str) -> Column:
     """`yyyy-MM-dd HH:mm:ss` text to a timestamp without zone; NULL when the
-    text is not exactly that layout or not a real calendar time."""
+    text is not exactly that layout or not a real calendar time.
+
+    One pattern test fixes the layout, so the fields are read by position."""
     t = _c(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, DATETIME_PATTERN, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
 
     return F.when(
         t.rlike(DATETIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                 part(18, 2)),
     ).cast(T.TimestampNTZType())
 
 

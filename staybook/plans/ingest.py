@@ -82,8 +82,7 @@ def ingest_reservations(raw: DataFrame, db: Mapping[str, DataFrame], on_error: s
     (ids already handed out by earlier batches)."""
     typed = typed_reservation_requests(raw)
     required = [c for c in TABLES["reservations"].columns if c != "reservation_id"]
-    base_reason = problems(typed, required)
-    checked = typed.withColumn("_reason", base_reason)
+    checked = _materialise(typed.withColumn("_reason", problems(typed, required)))
     passing = checked.where(F.col("_reason").isNull())
     pk = check_primary_key(passing, "reservation_id", db["reservations"]) \
         .where(~F.col("accepted")).select("seq", F.lit("duplicate reservation_id").alias("_dup"))
@@ -98,7 +97,7 @@ def ingest_reservations(raw: DataFrame, db: Mapping[str, DataFrame], on_error: s
     decided = _materialise(verdict.join(admitted, "seq", "left").withColumn(
         "_reason", F.coalesce(F.col("_reason"), F.col("reason"))).drop("accepted", "reason"))
     floor = max(id_floor, largest_id((db["reservations"], "reservation_id"),
-                                     (typed, "reservation_id")))
+                                     (checked, "reservation_id")))
     accepted_ids = assign_ids(decided.where(F.col("_reason").isNull()).select("seq", "reservation_id"),
                               "reservation_id", floor).withColumnRenamed("reservation_id", "_new_id")
     decided = decided.join(accepted_ids, "seq", "left").withColumn(
@@ -120,7 +119,7 @@ def ingest_payments(raw: DataFrame, db: Mapping[str, DataFrame],
                     on_error: str = "reject", id_floor: int = 0) -> IngestResult:
     """Validate payment requests, price and date them from their reservation,
     assign ids and build the payment rows to append."""
-    typed = typed_payment_requests(raw)
+    typed = _materialise(typed_payment_requests(raw))
     joined = with_reservation(typed, db)
     date, _, date_reason = reconcile_columns(F.col("payment_date"), F.col("_bad_payment_date"))
     filled = joined.withColumn("payment_date", date).withColumn("amount", F.col("_charge")) \
@@ -165,14 +164,14 @@ def ingest_guests(raw: DataFrame, db: Mapping[str, DataFrame],
     """Validate guest sign-ups, assign customer ids and build the rows to append."""
     typed = typed_guest_signups(raw)
     required = [c for c in TABLES["customers"].columns if c != "customer_id"]
-    checked = typed.withColumn("_reason", problems(typed, required))
+    checked = _materialise(typed.withColumn("_reason", problems(typed, required)))
     passing = checked.where(F.col("_reason").isNull())
     pk = check_primary_key(passing, "customer_id", db["customers"]) \
         .where(~F.col("accepted")).select("seq", F.lit("duplicate customer_id").alias("_dup"))
     decided = _materialise(checked.join(pk, "seq", "left")
                            .withColumn("_reason", F.coalesce(F.col("_reason"), F.col("_dup")))
                            .drop("_dup"))
-    floor = max(id_floor, largest_id((db["customers"], "customer_id"), (typed, "customer_id")))
+    floor = max(id_floor, largest_id((db["customers"], "customer_id"), (checked, "customer_id")))
     new_ids = assign_ids(decided.where(F.col("_reason").isNull()).select("seq", "customer_id"),
                          "customer_id", floor).withColumnRenamed("customer_id", "_new_id")
     decided = decided.join(new_ids, "seq", "left").withColumn(

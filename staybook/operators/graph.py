@@ -1,10 +1,11 @@
 """Connected components of an id graph, as iterated joins.
 
-Every node starts labelled with its own id. Each round gives a node the
-smallest label among itself and its neighbours, then jumps each label to its
-label's label, which roughly halves the remaining distance to the
-component's smallest id. Rounds repeat until no label changes; each round is
-checkpointed so the lineage stays short. A node of very high degree is
+Every node starts labelled with the smallest id among itself and its
+neighbours. Each round gives a node the smallest label among itself and its
+neighbours, then twice jumps each label to its label's label, which shrinks
+the remaining distance to the component's smallest id geometrically. Rounds repeat until no label changes; each round is
+written as a table in the shared checkpoint folder so the lineage stays
+short and is computed once. A node of very high degree is
 handled by partial aggregation, and a component's shared label by
 adaptive execution's skew handling, so no task gathers a whole component.
 """
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staybook.sources.tables import materialise
+
 
 def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
     """Edges `src, dst` tying every member of a group to the group's smallest
@@ -30,22 +33,24 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .where(F.col("src") != F.col("dst")).distinct()
     if checkpoint:
-        both = both.checkpoint()
+        both = materialise(both, "graph-edges")
     labels = both.groupBy("src").agg(F.min("dst").alias("_m")).select(
         F.col("src").alias("node"), F.least(F.col("src"), F.col("_m")).alias("label"))
     while True:
         near = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_l")),
                          "dst").groupBy("src").agg(F.min("_l").alias("_nl"))
         step = labels.join(near.withColumnRenamed("src", "node"), "node", "left") \
-            .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label"))
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("_ll"))
-        jumped = step.join(hop, "label", "left") \
-            .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+            .select("node", F.col("label").alias("_old"),
+                    F.least("label", F.coalesce("_nl", "label")).alias("label"))
+        for _ in range(2):
+            hop = step.select(F.col("node").alias("label"), F.col("label").alias("_ll"))
+            step = step.join(hop, "label", "left").select(
+                "node", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+        step = step.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old")
         if checkpoint:
-            jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
+            step = materialise(step, "graph-labels")
+        changed = step.where("_changed").limit(1).count()
+        labels = step.drop("_changed")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
 

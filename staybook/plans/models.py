@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from staybook.functions.columns import epoch_seconds
 from staybook.operators.intervals import occupied_dates
 from staybook.plans.guests import fold_labels
+from staybook.sources.tables import materialise
 
 # Tokens: runs of anything but white space and punctuation, so words in any
 # script and emoji are kept.
@@ -86,9 +87,9 @@ def guest_segments(db: Mapping[str, DataFrame], k: int = 5, seed: int = 11) -> D
         VectorAssembler(inputCols=[f"_l_{c}" for c in SEGMENT_FEATURES], outputCol="_raw",
                         handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=40),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=20),
     ])
-    clean = logged.na.fill(0.0)
+    clean = materialise(logged.na.fill(0.0), "guest-features")
     out = pipe.fit(clean).transform(clean).select("customer_id", "segment", *SEGMENT_FEATURES)
     sizes = out.groupBy("segment").agg(F.count("*").alias("segment_size"))
     return out.join(sizes, "segment").select("customer_id", F.col("segment").cast("int"),

@@ -154,11 +154,12 @@ def stream_conflict_alerts(spark: SparkSession, root: str, out: str, checkpoint:
     log = BatchLog(spark, out)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        typed = conform_reservation_requests(batch)
+        typed = conform_reservation_requests(batch).persist()
         hits = conflicts_with_stored(typed, stored).where("conflicts > 0")
         rows = hits.join(typed.select("seq", "room_id"), "seq").select("seq", "room_id",
                                                                         "conflicts")
         log.write(rows, "conflict_alerts", batch_id)
+        typed.unpersist()
 
     return _start(raw.dropDuplicates(["seq"]), checkpoint, alert, "append", available_now)
 

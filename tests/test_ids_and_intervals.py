@@ -88,7 +88,7 @@ def union_find(edges):
 @given(edges=st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=1, max_size=60))
 def test_components_equal_union_find(spark, edges):
     df = spark.createDataFrame(edges, "src long, dst long")
-    got = {r["node"]: r["component"] for r in connected_components(df, checkpoint=False).collect()}
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == union_find(edges)
 
 

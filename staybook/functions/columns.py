@@ -140,3 +140,8 @@ def duckdb_date(col: str) -> str:
 
 def duckdb_tinyint(col: str) -> str:
     return f"CASE WHEN {col} BETWEEN -128 AND 127 THEN CAST({col} AS TINYINT) END"
+
+
+def duckdb_folded(col: str) -> str:
+    """DuckDB text of `folded`: case, accents and trailing spaces removed."""
+    return f"lower(strip_accents(rtrim({col}, ' ')))"

@@ -14,10 +14,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staybook.functions.columns import epoch_seconds, folded
+from staybook.functions.columns import duckdb_folded, epoch_seconds, folded
 from staybook.operators.graph import connected_components, star_edges, with_sizes
 from staybook.operators.intervals import islands
-from staybook.plans.reports import _fold_sql, paid_per_reservation
+from staybook.plans.reports import paid_per_reservation
 from staybook.sources.catalog import TOTAL
 
 SALT_BUCKETS = 64
@@ -94,7 +94,7 @@ SELECT MIN(c.origin) AS origin, CAST(COUNT(*) AS BIGINT) AS guests,
   CAST(SUM(CASE WHEN g.n >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_guests,
   SUM(CASE WHEN g.n >= 2 THEN 1 ELSE 0 END) / COUNT(*) AS repeat_rate
 FROM g JOIN customers c ON c.customer_id = g.customer_id
-GROUP BY {_fold_sql('c.origin')}
+GROUP BY {duckdb_folded('c.origin')}
 """
 
 
@@ -116,7 +116,7 @@ SELECT MIN(reservation_location) AS location, CAST(COUNT(*) AS BIGINT) AS reserv
   CAST(SUM(epoch(checkin_date) - epoch(reservation_date)) AS DOUBLE) / COUNT(*) / 86400 AS avg_lead_days,
   CAST(MAX(epoch(checkin_date) - epoch(reservation_date)) AS DOUBLE) / 86400 AS max_lead_days
 FROM reservations
-GROUP BY {_fold_sql('reservation_location')}
+GROUP BY {duckdb_folded('reservation_location')}
 """
 
 
@@ -153,7 +153,7 @@ def top_guests_per_origin(db: Mapping[str, DataFrame], k: int = 3) -> DataFrame:
 
 TOP_GUESTS_PER_ORIGIN_SQL = f"""
 WITH s AS (SELECT customer_id, SUM(amount) AS total FROM payments GROUP BY customer_id),
-p AS (SELECT s.customer_id, s.total, c.origin, {_fold_sql('c.origin')} AS f FROM s JOIN customers c ON c.customer_id = s.customer_id),
+p AS (SELECT s.customer_id, s.total, c.origin, {duckdb_folded('c.origin')} AS f FROM s JOIN customers c ON c.customer_id = s.customer_id),
 l AS (SELECT f, MIN(origin) AS label FROM p GROUP BY f),
 r AS (SELECT l.label AS origin, p.customer_id, p.total,
         row_number() OVER (PARTITION BY p.f ORDER BY p.total DESC, p.customer_id) AS rk

@@ -21,7 +21,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staybook.functions.columns import DATE_MISMATCH
 from staybook.operators import availability
 from staybook.operators.audit import log_rows, run_time
 from staybook.operators.ids import assign_ids, largest_id

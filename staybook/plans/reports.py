@@ -17,11 +17,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staybook.functions.columns import folded
-from staybook.operators.pricing import catalog_prices
+from staybook.functions.columns import duckdb_folded, folded
 from staybook.sources.catalog import TOTAL
 
 
@@ -155,16 +154,12 @@ def revenue_by_origin(db: Mapping[str, DataFrame]) -> DataFrame:
         F.col("TotalAmount").cast(TOTAL)).orderBy(F.desc("TotalAmount"), "origin")
 
 
-def _fold_sql(col: str) -> str:
-    return f"lower(strip_accents(rtrim({col}, ' ')))"
-
-
 REVENUE_BY_ORIGIN_SQL = f"""
 SELECT MIN(c.origin) AS origin, CAST(COUNT(*) AS BIGINT) AS TotalTransactions,
        CAST(SUM(p.amount) AS DECIMAL(28,2)) AS TotalAmount
 FROM payments p JOIN reservations r ON r.reservation_id = p.reservation_id
 JOIN customers c ON c.customer_id = r.customer_id
-GROUP BY {_fold_sql('c.origin')}
+GROUP BY {duckdb_folded('c.origin')}
 ORDER BY TotalAmount DESC, origin
 """
 
@@ -191,7 +186,7 @@ RATING_BY_LOCATION_SQL = f"""
 SELECT MIN(r.reservation_location) AS Location,
   CAST(round(CAST(SUM(v.rating) AS DECIMAL(38,10)) / COUNT(v.rating), 4) AS DECIMAL(14,4)) AS Average_point
 FROM reviews v JOIN reservations r ON r.reservation_id = v.reservation_id
-GROUP BY {_fold_sql('r.reservation_location')}
+GROUP BY {duckdb_folded('r.reservation_location')}
 ORDER BY Average_point DESC, Location
 """
 
@@ -206,7 +201,7 @@ def rating_distribution_by_location(db: Mapping[str, DataFrame]) -> DataFrame:
 RATING_DISTRIBUTION_BY_LOCATION_SQL = f"""
 SELECT MIN(r.reservation_location) AS location, v.rating, CAST(COUNT(*) AS BIGINT) AS reviews
 FROM reviews v JOIN reservations r ON r.reservation_id = v.reservation_id
-GROUP BY {_fold_sql('r.reservation_location')}, v.rating
+GROUP BY {duckdb_folded('r.reservation_location')}, v.rating
 """
 
 
@@ -225,7 +220,7 @@ SELECT MIN(r.reservation_location) AS location, CAST(date_trunc('month', r.check
   CAST(COUNT(*) AS BIGINT) AS reviews, CAST(AVG(v.rating) AS DOUBLE) AS avg_rating
 FROM reviews v JOIN reservations r ON r.reservation_id = v.reservation_id
 WHERE v.rating BETWEEN 1 AND 5
-GROUP BY {_fold_sql('r.reservation_location')}, CAST(date_trunc('month', r.checkout_date) AS DATE)
+GROUP BY {duckdb_folded('r.reservation_location')}, CAST(date_trunc('month', r.checkout_date) AS DATE)
 """
 
 
@@ -347,7 +342,7 @@ MONTHLY_REVENUE_BY_LOCATION_SQL = f"""
 SELECT CAST(date_trunc('month', p.payment_date) AS DATE) AS month, MIN(r.reservation_location) AS location,
   CAST(COUNT(*) AS BIGINT) AS payments, CAST(SUM(p.amount) AS DECIMAL(28,2)) AS paid_amount
 FROM payments p JOIN reservations r ON r.reservation_id = p.reservation_id
-GROUP BY CAST(date_trunc('month', p.payment_date) AS DATE), {_fold_sql('r.reservation_location')}
+GROUP BY CAST(date_trunc('month', p.payment_date) AS DATE), {duckdb_folded('r.reservation_location')}
 """
 
 

@@ -15,10 +15,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staybook.functions.columns import stays_conflict
+from staybook.functions.columns import duckdb_folded, stays_conflict
 from staybook.operators.intervals import islands, occupied_dates, overlapping_pairs
 from staybook.plans.guests import fold_labels
-from staybook.plans.reports import _fold_sql
 
 
 def room_occupancy_by_month(db: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,9 +57,9 @@ WITH d AS (
   FROM reservations,
        LATERAL (SELECT unnest(generate_series(CAST(checkin_date AS DATE), CAST(checkout_date AS DATE) - 1, INTERVAL 1 DAY)) AS d) g
   WHERE CAST(checkout_date AS DATE) > CAST(checkin_date AS DATE)),
-l AS (SELECT {_fold_sql('reservation_location')} AS f, MIN(reservation_location) AS location FROM reservations GROUP BY 1)
+l AS (SELECT {duckdb_folded('reservation_location')} AS f, MIN(reservation_location) AS location FROM reservations GROUP BY 1)
 SELECT d.stay_date, l.location, CAST(COUNT(DISTINCT d.room_id) AS BIGINT) AS rooms_occupied
-FROM d JOIN l ON l.f = {_fold_sql('d.reservation_location')}
+FROM d JOIN l ON l.f = {duckdb_folded('d.reservation_location')}
 GROUP BY 1, 2
 """
 

@@ -48,6 +48,15 @@ def parse_datetime(text: Column | str) -> Column:
     ).cast(T.TimestampNTZType())
 
 
+def ntz_literal(value) -> Column:
+    """A no-zone timestamp literal from a `datetime` or ISO text, built from
+    its text so neither the Python nor the session time zone shifts it."""
+    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S")
+    if len(text) == 10:
+        text += " 00:00:00"
+    return F.lit(text).cast(T.TimestampNTZType())
+
+
 def parse_date(text: Column | str) -> Column:
     """`yyyy-MM-dd` text to a date; NULL unless exactly that layout and a real
     calendar date."""

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staybook.functions.columns import LOG_MSG, log_details
+from staybook.functions.columns import LOG_MSG, log_details, ntz_literal
 from staybook.operators.ids import largest_id, rank_by
 
 LOG_PATTERN = r"^Room Reserved - Reservation ID: ([0-9]+), Room ID: ([0-9]+)$"
@@ -31,7 +31,7 @@ def log_rows(reservations: DataFrame, first_id: int, now: datetime) -> DataFrame
         (F.lit(first_id - 1) + F.col("_rank")).cast("bigint").alias("log_id"),
         log_details(F.col("reservation_id"), F.col("room_id")).alias("log_details"),
         F.lit(LOG_MSG).alias("msg"),
-        F.lit(now).cast("timestamp_ntz").alias("log_timestamp"),
+        ntz_literal(now).alias("log_timestamp"),
     )
 
 

@@ -20,7 +20,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staybook.functions.columns import duckdb_folded, folded
+from staybook.functions.columns import duckdb_folded, folded, ntz_literal
 from staybook.sources.catalog import TOTAL
 
 
@@ -47,8 +47,7 @@ def customers_with_reservations(db: Mapping[str, DataFrame],
                                 start: str = "2023-01-01 00:00:00",
                                 end: str = "2025-01-01 00:00:00") -> DataFrame:
     """One row per reservation booked in [start, end] whose booker exists."""
-    lo = F.lit(datetime.fromisoformat(start)).cast("timestamp_ntz")
-    hi = F.lit(datetime.fromisoformat(end)).cast("timestamp_ntz")
+    lo, hi = ntz_literal(start), ntz_literal(end)
     res = db["reservations"].where(F.col("reservation_date").between(lo, hi)).select("customer_id")
     return res.join(db["customers"].select("customer_id", "first_name", "last_name"),
                     "customer_id").select("first_name", "last_name")
@@ -92,8 +91,7 @@ def sales_period_summary(db: Mapping[str, DataFrame], start: str = "2023-01-01",
     dated from `start` to midnight at the start of `end`, both included."""
     lo_d, hi_d = datetime.fromisoformat(start), datetime.fromisoformat(end)
     label = f"{lo_d:%m/%Y} - {hi_d:%m/%Y}"
-    lo = F.lit(lo_d).cast("timestamp_ntz")
-    hi = F.lit(hi_d).cast("timestamp_ntz")
+    lo, hi = ntz_literal(lo_d), ntz_literal(hi_d)
     s = db["payments"].where(F.col("payment_date").between(lo, hi)).agg(
         F.count("amount").alias("TotalSales"), F.sum("amount").alias("_sum"),
         F.min("payment_date").alias("_first"), F.max("payment_date").alias("_last"))

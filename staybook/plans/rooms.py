@@ -10,12 +10,11 @@ paired with itself as a whole.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staybook.functions.columns import duckdb_folded, stays_conflict
+from staybook.functions.columns import duckdb_folded, ntz_literal, stays_conflict
 from staybook.operators.intervals import islands, occupied_dates, overlapping_pairs
 from staybook.plans.guests import fold_labels
 
@@ -67,8 +66,7 @@ GROUP BY 1, 2
 def room_availability_gaps(db: Mapping[str, DataFrame], start: str = "2025-11-01 00:00:00",
                            end: str = "2026-04-01 00:00:00") -> DataFrame:
     """Maximal free intervals of every room within [start, end)."""
-    w0 = F.lit(datetime.fromisoformat(start)).cast("timestamp_ntz")
-    w1 = F.lit(datetime.fromisoformat(end)).cast("timestamp_ntz")
+    w0, w1 = ntz_literal(start), ntz_literal(end)
     rooms = db["rooms"].select("room_id").distinct()
     busy = db["reservations"].select(
         "room_id", "reservation_id",

@@ -38,8 +38,11 @@ def main(argv: list[str] | None = None) -> None:
 
     from staybook.session import configure, local_session
 
-    spark = local_session() if args.master and args.master.startswith("local") \
-        else configure(SparkSession.builder.getOrCreate())
+    if args.master and args.master.startswith("local"):
+        cores = args.master[len("local["):-1] if args.master.startswith("local[") else "*"
+        spark = local_session(cores or "*")
+    else:
+        spark = configure(SparkSession.builder.getOrCreate())
     df = getattr(jobs, args.job)(spark, args.tables)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -31,6 +31,20 @@ def parent_keys(db: Mapping[str, DataFrame], parent: str) -> DataFrame:
     return keys
 
 
+def keys_present(values: DataFrame, value_col: str, db: Mapping[str, DataFrame],
+                 parent: str) -> DataFrame:
+    """The distinct values of `values[value_col]` that are keys of `parent`.
+
+    The parent is cut down to the batch's values first with an inner join,
+    which lets Spark broadcast the batch side when it is small and never
+    shuffles or de-duplicates a large parent as a whole."""
+    key = TABLES[parent].key
+    wanted = values.select(F.col(value_col).alias(key)).where(F.col(key).isNotNull()).distinct()
+    if isinstance(TABLES[parent].schema[key].dataType, T.ByteType):
+        return wanted.join(parent_keys(db, parent), key, "left_semi")
+    return db[parent].select(key).join(wanted, key).distinct()
+
+
 def null_columns(df: DataFrame, columns: list[str]) -> F.Column:
     """Names of the listed columns that are NULL, in order, joined by ','."""
     return column_list([(c, F.col(c).isNull()) for c in columns])
@@ -72,8 +86,9 @@ def check_primary_key(df: DataFrame, key: str, stored: DataFrame | None,
     out = supplied.join(firsts, order, "left")
     ok = F.col("_first").isNotNull()
     if stored is not None:
-        taken = stored.select(F.col(key).alias("_taken")).where(F.col("_taken").isNotNull()) \
-            .distinct()
+        wanted = supplied.select(key).distinct()
+        taken = stored.select(key).join(wanted, key).distinct() \
+            .select(F.col(key).alias("_taken"))
         out = out.join(taken, out[key] == taken["_taken"], "left")
         ok = ok & F.col("_taken").isNull()
     return out.select(order, key, ok.alias("accepted"))
@@ -86,7 +101,7 @@ def flag_missing_parents(df: DataFrame, refs: list[tuple[str, str]],
     out = df
     for column, parent in refs:
         key = TABLES[parent].key
-        keys = parent_keys(db, parent).select(F.col(key).alias(f"_found_{column}"))
+        keys = keys_present(df, column, db, parent).select(F.col(key).alias(f"_found_{column}"))
         out = out.join(keys, out[column] == keys[f"_found_{column}"], "left")
         out = out.withColumn(
             f"_missing_{column}",

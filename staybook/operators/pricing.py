@@ -6,9 +6,10 @@ always replaced. A payment without a date takes the booking time of its
 reservation; a payment dated differently is refused.
 
 Both rules read the same reservation, so they share one lookup join. The
-request batch meets the reservations table by key and adaptive execution
-broadcasts whichever side proves small at run time; the TINYINT-keyed
-catalogs (at most 256 rows) are always broadcast.
+reservations table is first cut down to the reservations the batch names
+(an inner join that can broadcast the batch's keys), so a small batch never
+shuffles the whole table; the TINYINT-keyed catalogs (at most 256 rows) are
+always broadcast.
 """
 
 from __future__ import annotations
@@ -49,9 +50,12 @@ def with_current_charge(res: DataFrame, db: Mapping[str, DataFrame],
 def with_reservation(payments: DataFrame, db: Mapping[str, DataFrame]) -> DataFrame:
     """Adds the named reservation's charge and booking time to each payment:
     `_found` (the reservation exists), `_charge`, `_reservation_date`."""
+    wanted = payments.select(F.col("reservation_id").alias("_rid")) \
+        .where(F.col("_rid").isNotNull()).distinct()
     res = db["reservations"].select(
         F.col("reservation_id").alias("_rid"), "room_id", "reservation_item_id", "service_id",
-        "number_of_stay", F.col("reservation_date").alias("_reservation_date"))
+        "number_of_stay", F.col("reservation_date").alias("_reservation_date")) \
+        .join(wanted, "_rid")
     priced = with_current_charge(res, db, "_charge").drop(
         "room_id", "reservation_item_id", "service_id", "number_of_stay")
     joined = payments.join(priced, payments["reservation_id"] == priced["_rid"], "left")

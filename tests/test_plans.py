@@ -57,3 +57,18 @@ def test_interval_join_is_keyed_by_room_and_week(spark, small):
     text = plan_text(conflicts_with_stored(typed, db["reservations"]))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "_bk" in text
+
+
+def test_trip_windows_are_keyed_by_guest_and_month(spark, small):
+    text = plan_text(jobs.consecutive_stays(spark, small))
+    windows = [line for line in text.splitlines() if line.strip().startswith("Arguments:")
+               and "windowspecdefinition" in line]
+    assert windows
+    assert all("_bucket" in line for line in windows if "customer_id" in line
+               and "reservation_id" in line)
+
+
+def test_parent_keys_are_cut_to_the_batch(spark, small):
+    text = plan_text(jobs.orphan_check_payment_requests(spark, small))
+    assert "CartesianProduct" not in text
+    assert text.count("Join Inner") >= 2

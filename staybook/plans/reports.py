@@ -270,15 +270,18 @@ def _guest_columns(db: Mapping[str, DataFrame]) -> DataFrame:
         F.col("phone_number").alias("PhoneNumber"))
 
 
-def customer_invoice(db: Mapping[str, DataFrame], customer_id: int = 1) -> DataFrame:
-    """Every payment of one guest paired with every reservation of that guest.
+def customer_invoice(db: Mapping[str, DataFrame], customer_id: int | None = 1) -> DataFrame:
+    """Every payment of one guest paired with every reservation of that guest
+    (`customer_id=None`: of every guest).
 
     The guest filter reaches the payments, reservations and customers scans.
     """
-    pays = db["payments"].where(F.col("customer_id") == customer_id) \
-        .select("customer_id", F.col("amount").alias("TotalAmount"))
-    guest = _guest_columns(db).where(F.col("customer_id") == customer_id)
-    parts = _invoice_parts(db).where(F.col("customer_id") == customer_id).drop("reservation_id")
+    def only(df: DataFrame) -> DataFrame:
+        return df if customer_id is None else df.where(F.col("customer_id") == customer_id)
+
+    pays = only(db["payments"]).select("customer_id", F.col("amount").alias("TotalAmount"))
+    guest = only(_guest_columns(db))
+    parts = only(_invoice_parts(db)).drop("reservation_id")
     return pays.join(guest, "customer_id").join(parts, "customer_id").select(*INVOICE_COLUMNS)
 
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staybook.sources.catalog import TABLES, schema_of
 
@@ -71,6 +72,31 @@ def load_db(spark: SparkSession, root: str) -> Database:
     return Database(spark, root)
 
 
+def conform_rows(df: DataFrame, name: str) -> DataFrame:
+    """Rows with any column list as rows of a stored table: columns matched by
+    name and cast to the declared types (text dates become dates, unusable
+    values NULL), omitted columns NULL, extra columns dropped."""
+    from staybook.functions.columns import parse_date, parse_datetime
+
+    schema = TABLES[name].schema
+    given = {c.lower(): c for c in df.columns}
+    cols = []
+    for field in schema.fields:
+        src = given.get(field.name.lower())
+        if src is None:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        value = F.col(src)
+        if isinstance(df.schema[src].dataType, T.StringType) and \
+                isinstance(field.dataType, (T.TimestampNTZType, T.DateType)):
+            parsed = parse_datetime(value) if isinstance(field.dataType, T.TimestampNTZType) \
+                else parse_date(value)
+            cols.append(parsed.cast(field.dataType).alias(field.name))
+        else:
+            cols.append(value.try_cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def append_rows(df: DataFrame, root: str, name: str) -> None:
     """Append rows to a table folder, in the table's declared column order."""
     cols = [f.name for f in schema_of(name).fields]

@@ -169,3 +169,36 @@ def test_ingest_writes_rows_log_and_quarantine(spark, small, scratch):
         .select("seq").distinct().count() == decisions.where(~F.col("accepted")).count()
     ids = decisions.where("accepted").select("reservation_id")
     assert ids.distinct().count() == accepted
+
+
+def test_conform_rows_types_a_partial_column_list(spark):
+    from staybook.sources.tables import conform_rows
+
+    # Made-up guest rows for the tests.
+    raw = spark.createDataFrame([("Ana", "Silva", "1990-01-05", "extra"),
+                                 ("Rui", "Costa", "1990-02-30", "extra")],
+                                "first_name string, last_name string, date_of_birth string, x string")
+    out = conform_rows(raw, "customers")
+    assert out.columns == ["customer_id", "first_name", "last_name", "email", "date_of_birth",
+                           "origin", "phone_number"]
+    rows = out.orderBy("first_name").collect()
+    assert rows[0]["date_of_birth"] == dt.date(1990, 1, 5)
+    assert rows[1]["date_of_birth"] is None
+    assert rows[0]["customer_id"] is None and rows[0]["email"] is None
+
+
+def test_invoice_pairs_every_payment_with_every_reservation(spark, db):
+    from staybook.plans import reports
+
+    pays = spark.createDataFrame(
+        [(1, 1, 1, dt.datetime(2023, 11, 15, 10), 1, Decimal("261.00")),
+         (2, 1, 2, dt.datetime(2023, 11, 15, 10), 1, Decimal("10.00"))],
+        "payment_id long, customer_id long, reservation_id long, payment_date timestamp_ntz, "
+        "paymenttype_id tinyint, amount decimal(18,2)")
+    res = db["reservations"].union(db["reservations"].where("reservation_id = 2")
+                                   .withColumn("customer_id", F.lit(1).cast("long"))
+                                   .withColumn("reservation_id", F.lit(99).cast("long")))
+    two = db.with_tables(payments=pays, reservations=res)
+    assert reports.customer_invoice(two).count() == 4
+    assert reports.invoice_lines_by_reservation(two).count() == 2
+    assert reports.customer_invoice(two, customer_id=None).count() == 4

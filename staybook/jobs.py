@@ -81,20 +81,23 @@ def validate_reviews(spark: SparkSession, root: str) -> DataFrame:
     return checks.validate_reviews(load_db(spark, root))
 
 
-def delete_guests_restricted(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the remaining customers to a new folder; returns the verdicts."""
+def delete_guests(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
+    """Deletes the listed guests unless referenced; writes the remaining
+    customers to a new folder and returns the verdicts."""
     db = load_db(spark, root)
-    verdicts, remaining = checks.delete_guests_restricted(db)
+    verdicts, remaining = checks.delete_guests(db, keys)
     out = new_run_dir(spark, "delete-guests")
     verdicts_path = write_table(verdicts, out, "verdicts")
     write_table(remaining, out, "customers")
     return spark.read.parquet(verdicts_path)
 
 
-def renumber_customers_cascade(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the four rewritten tables to a new folder; returns the change counts."""
+def renumber_customers(spark: SparkSession, root: str, mapping: DataFrame) -> DataFrame:
+    """Renumbers guests through `mapping` (`old_key, new_key`); fails before
+    writing on a collision; writes the four rewritten tables to a new folder
+    and returns the change counts."""
     db = load_db(spark, root)
-    tables, report = checks.renumber_customers_cascade(db)
+    tables, report = checks.renumber_customers(db, mapping)
     out = new_run_dir(spark, "renumber-customers")
     for name, df in tables.items():
         write_table(df, out, name)

@@ -104,23 +104,19 @@ def validate_reviews(db: Mapping[str, DataFrame]) -> DataFrame:
     return flagged.select("review_id", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def delete_guests_restricted(db: Mapping[str, DataFrame], every: int = 10
-                             ) -> tuple[DataFrame, DataFrame]:
-    """Delete the guests whose id is divisible by `every`, unless referenced.
+def delete_guests(db: Mapping[str, DataFrame], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Delete the listed guests (`customer_id`), unless a reservation, payment
+    or review still refers to them.
 
     Returns (`customer_id, deleted`, remaining customers).
     """
-    listed = db["customers"].where(F.col("customer_id") % every == 0).select("customer_id")
-    return integrity.delete_restrict(db, "customers", listed)
+    return integrity.delete_restrict(db, "customers", keys.select("customer_id"))
 
 
-def renumber_customers_cascade(db: Mapping[str, DataFrame], remainder: int = 7,
-                               modulus: int = 100, shift: int = 5_000_000_000_000):
-    """Move guest ids with `id % modulus == remainder` up by `shift` and carry
-    the change into reservations, payments and reviews."""
-    mapping = db["customers"].where(F.col("customer_id") % modulus == remainder) \
-        .select(F.col("customer_id").alias("old_key"),
-                (F.col("customer_id") + F.lit(shift)).alias("new_key"))
+def renumber_customers(db: Mapping[str, DataFrame], mapping: DataFrame):
+    """Change guest ids through `mapping` (`old_key, new_key`) and carry the
+    change into reservations, payments and reviews. Raises KeyCollision when a
+    new id is taken."""
     return integrity.update_cascade(db, "customers", mapping)
 
 
@@ -222,26 +218,6 @@ SELECT review_id, reason IS NULL AS accepted, reason FROM (
   FROM reviews v)
 """
 
-DELETE_GUESTS_RESTRICTED_SQL = """
-SELECT c.customer_id, NOT (
-  EXISTS (SELECT 1 FROM reservations r WHERE r.customer_id = c.customer_id)
-  OR EXISTS (SELECT 1 FROM payments p WHERE p.customer_id = c.customer_id)
-  OR EXISTS (SELECT 1 FROM reviews v WHERE v.customer_id = c.customer_id)) AS deleted
-FROM (SELECT DISTINCT customer_id FROM customers WHERE customer_id % 10 = 0) c
-"""
-
-RENUMBER_CUSTOMERS_CASCADE_SQL = """
-WITH m AS (SELECT DISTINCT customer_id FROM customers WHERE customer_id % 100 = 7)
-SELECT 'customers' AS table_name, 'customer_id' AS column_name,
-  CAST((SELECT COUNT(*) FROM customers WHERE customer_id IN (SELECT customer_id FROM m)) AS BIGINT) AS rows_changed
-UNION ALL SELECT 'reservations', 'customer_id',
-  CAST((SELECT COUNT(*) FROM reservations WHERE customer_id IN (SELECT customer_id FROM m)) AS BIGINT)
-UNION ALL SELECT 'payments', 'customer_id',
-  CAST((SELECT COUNT(*) FROM payments WHERE customer_id IN (SELECT customer_id FROM m)) AS BIGINT)
-UNION ALL SELECT 'reviews', 'customer_id',
-  CAST((SELECT COUNT(*) FROM reviews WHERE customer_id IN (SELECT customer_id FROM m)) AS BIGINT)
-"""
-
 DEDUPE_RESERVATION_REQUESTS_SQL = """
 SELECT MIN(seq) AS first_seq, CAST(COUNT(DISTINCT seq) AS BIGINT) AS submissions,
   CAST(COUNT(*) AS BIGINT) AS deliveries

@@ -2,15 +2,17 @@
 
 Two texts link when the Jaccard similarity of their sets of shingles reaches a
 threshold. Sets that link differ in few shingles, so if the shingles are dealt
-into one class more than that, some class is the same in both. Each set is
-therefore indexed by the combination of all its shingles in a class: half a
-dozen shingles at a time for long texts, and single ones where a class holds
-no more. Classes are ranges of shingle hashes, and how many there are depends
-on the size band of the larger set; a set that could link with a larger one of
-the next band is indexed for both. The few sets that leave so many classes
-empty that only empty ones might agree are indexed by the single shingles of
-their prefix as well. No link is missed, and texts that merely share a passage
-rarely meet.
+into more classes than that, some classes are the same in both. Each set is
+therefore indexed by the combination of all its shingles in a class, half a
+dozen at a time. Classes are ranges of shingle hashes, and how many there are
+depends on the size band of the larger set; a set that could link with a larger
+one of the next band is indexed for both.
+
+Shingles that many texts hold are counted beforehand. A class with none but
+frequent shingles tells little, and is left out wherever the other classes are
+enough to find every link. Small sets that leave too many classes empty are
+indexed by the single shingles of their prefix as well. No link is missed, and
+texts that merely share a passage rarely meet.
 
 Sets that meet are gathered into cells of bounded size, in which every pair is
 verified. Only as many links leave a cell as tie its groups together. Copies
@@ -32,6 +34,8 @@ from staybook.operators.graph import connected_components
 BAND = 1.6  # each size band ends at this times where it starts
 CELL_ROWS = 256
 CELL_SHINGLES = 200_000
+FREQUENT = 5  # documents of one batch that make a shingle a candidate for the frequent ones
+FREQUENT_MOST = 200_000  # frequent shingles sent to every task; which ones they are never changes the result
 
 
 def fingerprint(shingles: np.ndarray) -> int:
@@ -47,19 +51,28 @@ def band_ends(longest: int = 1 << 40) -> np.ndarray:
     return np.array(ends)
 
 
-def combinations(shingles: np.ndarray, percent: int, ends: np.ndarray) -> np.ndarray:
-    """Keys of a set: one for each class of shingles that holds any, for its
-    own size band and, if a larger partner can be in it, the next."""
+def combinations(shingles: np.ndarray, percent: int, ends: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Keys of a set, for its own size band and, if a larger partner can be in
+    it, the next.
+
+    Two linked sets differ in at most `errors` classes. If more classes than
+    that hold a rare shingle, one of them is the same in both, so only those
+    are indexed; the partner indexes that class too, as it holds the same."""
     n = len(shingles)
     own = int(np.searchsorted(ends, n))
+    rare = np.ones(n, bool)
+    if len(frequent):
+        rare = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] != shingles
     out = []
     for band in range(own, int(np.searchsorted(ends, n * 100 // percent)) + 1):
-        errors = int(ends[band]) * 2 * (100 - percent) // (100 + percent)  # most that sets of a link differ in
-        classes = errors + 1 + errors // 32
+        errors = int(ends[band]) * 2 * (100 - percent) // (100 + percent)
+        classes = errors + 2 + errors // 8
         of = ((shingles >> np.uint64(32)) * np.uint64(classes)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
-        out.append(np.add.reduceat(mix(shingles + np.uint64(band)), first) + of[first] * np.uint64(0x2545F4914F6CDD1D))
-        if len(first) <= errors:  # the classes that two such sets have in common could all be empty
+        keys = np.add.reduceat(mix(shingles + np.uint64(band)), first) + of[first] * np.uint64(0x2545F4914F6CDD1D)
+        telling = np.logical_or.reduceat(rare, first)
+        out.append(keys[telling] if telling.sum() > errors else keys)
+        if len(first) <= errors:  # all classes that two such sets have in common could be empty
             prefix = shingles[:n - -(-n * percent // 100) + 1]
             out.append(mix(prefix + np.uint64(band)) * np.uint64(0x9E3779B97F4A7C15))
     return mix(np.concatenate(out))
@@ -112,16 +125,34 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
 
     def measure(batches):
+        held: list[np.ndarray] = []
+
+        def common():
+            tokens, docs = np.unique(np.concatenate(held), return_counts=True)
+            at = np.flatnonzero(docs >= FREQUENT)
+            nothing = pa.nulls(len(at))
+            return pa.RecordBatch.from_arrays(
+                [nothing.cast(key_type), nothing.cast(pa.int64()), nothing.cast(pa.int64()),
+                 pa.array(tokens[at].view(np.int64)), pa.array(docs[at])], names=names)
+
+        names = ["_key", "n", "node", "shingle", "docs"]
         for part, sets in _set_batches(batches, "_text", words):
+            key_type, nothing = part.column(0).type, pa.nulls(len(sets), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([fingerprint(s) if len(s) else None for s in sets], pa.int64())], names=["_key", "n", "node"])
+                 pa.array([fingerprint(s) if len(s) else None for s in sets], pa.int64()), nothing, nothing], names=names)
+            held += sets
+            if sum(map(len, held)) > 4_000_000:
+                yield common()
+                held.clear()
+        if held:
+            yield common()
 
     def index(batches):
         ends = band_ends()
         for _, sets in _set_batches(batches, "_text", words):
             once = {fingerprint(s): s for s in sets if len(s)}
-            keys = [combinations(s, percent, ends) for s in once.values()]
+            keys = [combinations(s, percent, ends, frequent) for s in once.values()]
             if keys:
                 nodes = np.repeat(np.fromiter(once, np.int64, len(once)), [len(k) for k in keys])
                 yield pa.RecordBatch.from_arrays(
@@ -143,9 +174,15 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["src", "dst"])
 
     kind = rows.schema["_key"].dataType.simpleString()
-    measured = staged(rows.mapInArrow(measure, f"_key {kind}, n long, node long"), "set-sizes")
-    met = rows.where("_key is not null").select("_text").mapInArrow(index, "combination long, node long") \
-        .repartition("combination").sortWithinPartitions("combination", "node").mapInArrow(meet, "src long, dst long")
+    counted = staged(rows.mapInArrow(measure, f"_key {kind}, n long, node long, shingle long, docs long"), "set-sizes")
+    measured = counted.where("docs is null").select("_key", "n", "node")
+    frequent = np.sort(np.asarray(
+        counted.where("docs is not null").groupBy("shingle").agg(F.sum("docs").alias("docs"))
+        .orderBy(F.desc("docs"), "shingle").limit(FREQUENT_MOST).select("shingle").toArrow()["shingle"]
+    ).astype(np.int64).view(np.uint64))
+    met = staged(rows.where("_key is not null").select("_text").mapInArrow(index, "combination long, node long")
+                 .repartition("combination").sortWithinPartitions("combination", "node").mapInArrow(meet, "src long, dst long")
+                 .distinct(), "met-sets")
     near = connected_components(met)
 
     # cells: whole clusters if small, else pairs of slices of neighbouring sizes
@@ -185,10 +222,10 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes[tied]), pa.array(nodes[label[tied]])], names=["src", "dst"])
 
-    links = rows.join(cells, "_key").select("_text", "cells") \
+    links = staged(rows.join(cells, "_key").select("_text", "cells") \
         .mapInArrow(load, "cells array<long>, node long, shingles binary") \
         .select(F.explode("cells").alias("cell"), "node", "shingles") \
-        .repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, "src long, dst long")
+        .repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, "src long, dst long"), "links")
     groups = connected_components(links)
     labelled = measured.join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
     smallest = measured.where("_key is not null and node is not null").join(groups, "node", "left").groupBy(

@@ -32,9 +32,9 @@ from staybook.llm.words import Hasher, mix, shingle_sets
 from staybook.operators.graph import connected_components
 
 BAND = 1.6  # each size band ends at this times where it starts
-CELL_ROWS = 256
-CELL_SHINGLES = 200_000
-FREQUENT = 5  # documents of one batch that make a shingle a candidate for the frequent ones
+CELL_ROWS = 512
+CELL_SHINGLES = 1_500_000
+FREQUENT = 3  # documents of one batch that make a shingle a candidate for the frequent ones
 FREQUENT_MOST = 200_000  # frequent shingles sent to every task; which ones they are never changes the result
 
 
@@ -51,9 +51,9 @@ def band_ends(longest: int = 1 << 40) -> np.ndarray:
     return np.array(ends)
 
 
-def combinations(shingles: np.ndarray, percent: int, ends: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def combinations(shingles: np.ndarray, percent: int, ends: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
     """Keys of a set, for its own size band and, if a larger partner can be in
-    it, the next.
+    it, the next; and how many of them a linked set has at least.
 
     Two linked sets differ in at most `errors` classes. If more classes than
     that hold a rare shingle, one of them is the same in both, so only those
@@ -63,7 +63,7 @@ def combinations(shingles: np.ndarray, percent: int, ends: np.ndarray, frequent:
     rare = np.ones(n, bool)
     if len(frequent):
         rare = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] != shingles
-    out = []
+    out, least = [], n
     for band in range(own, int(np.searchsorted(ends, n * 100 // percent)) + 1):
         errors = int(ends[band]) * 2 * (100 - percent) // (100 + percent)
         classes = errors + 2 + errors // 8
@@ -71,11 +71,13 @@ def combinations(shingles: np.ndarray, percent: int, ends: np.ndarray, frequent:
         first = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
         keys = np.add.reduceat(mix(shingles + np.uint64(band)), first) + of[first] * np.uint64(0x2545F4914F6CDD1D)
         telling = np.logical_or.reduceat(rare, first)
-        out.append(keys[telling] if telling.sum() > errors else keys)
+        keys = keys[telling] if telling.sum() > errors else keys
+        out.append(keys)
+        least = min(least, max(1, len(keys) - errors))
         if len(first) <= errors:  # all classes that two such sets have in common could be empty
             prefix = shingles[:n - -(-n * percent // 100) + 1]
             out.append(mix(prefix + np.uint64(band)) * np.uint64(0x9E3779B97F4A7C15))
-    return mix(np.concatenate(out))
+    return mix(np.concatenate(out)), least
 
 
 def _set_batches(batches, column: str, size: int):
@@ -154,9 +156,27 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
             once = {fingerprint(s): s for s in sets if len(s)}
             keys = [combinations(s, percent, ends, frequent) for s in once.values()]
             if keys:
-                nodes = np.repeat(np.fromiter(once, np.int64, len(once)), [len(k) for k in keys])
+                sizes = [len(k) for k, _ in keys]
+                nodes = np.repeat(np.fromiter(once, np.int64, len(once)), sizes)
+                least = np.repeat(np.array([n for _, n in keys], np.int32), sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(nodes)], names=["combination", "node"])
+                    [pa.array(np.concatenate([k for k, _ in keys]).view(np.int64)), pa.array(nodes), pa.array(least)],
+                    names=["combination", "node", "least"])
+
+    def shared(batches):
+        held = None  # the last row waits for the next one
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+            combination, node = np.asarray(rows.column(0)), np.asarray(rows.column(1))
+            same = (combination[1:] == combination[:-1]) & (node[1:] != node[:-1])
+            again = np.concatenate([[held is not None and matched], same]) | np.concatenate([same, [False]])
+            matched = bool(again[-1])
+            yield rows.slice(0, rows.num_rows - 1).filter(pa.array(again[:-1]))
+            held = rows.slice(rows.num_rows - 1)
+        if held is not None and matched:
+            yield held
 
     def meet(batches):
         held = np.zeros(2, np.int64)  # the last combination and its first set
@@ -180,9 +200,15 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
         counted.where("docs is not null").groupBy("shingle").agg(F.sum("docs").alias("docs"))
         .orderBy(F.desc("docs"), "shingle").limit(FREQUENT_MOST).select("shingle").toArrow()["shingle"]
     ).astype(np.int64).view(np.uint64))
-    met = staged(rows.where("_key is not null").select("_text").mapInArrow(index, "combination long, node long")
-                 .repartition("combination").sortWithinPartitions("combination", "node").mapInArrow(meet, "src long, dst long")
-                 .distinct(), "met-sets")
+    columns = "combination long, node long, least int"
+    together = staged(rows.where("_key is not null").select("_text").mapInArrow(index, columns)
+                      .repartition("combination").sortWithinPartitions("combination", "node")
+                      .mapInArrow(shared, columns), "shared-combinations")
+    # a set that shares fewer combinations with all others than it would with one linked set has no link
+    alive = together.groupBy("node").agg(F.count("*").alias("c"), F.min("least").alias("least")).where("c >= least")
+    met = staged(together.join(alive.select("node"), "node", "left_semi").select("combination", "node")
+                 .repartition("combination").sortWithinPartitions("combination", "node")
+                 .mapInArrow(meet, "src long, dst long").distinct(), "met-sets")
     near = connected_components(met)
 
     # cells: whole clusters if small, else pairs of slices of neighbouring sizes

@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 from staybook.sources.catalog import AMOUNT
 
 # Text layouts accepted for incoming dates.
-DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])$"
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])\z"
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 # Collation for names compared ignoring case, accents and trailing spaces.
 FOLDED = "UNICODE_CI_AI_RTRIM"
@@ -120,9 +120,12 @@ def folded(text: Column | str) -> Column:
     return F.collate(_c(text), FOLDED)
 
 
-def whole_seconds(ts: Column) -> Column:
-    """A timestamp truncated to the second, keeping the no-zone type."""
-    return F.date_trunc("second", ts).cast(T.TimestampNTZType())
+def mean_half_up(total: Column | str, count: Column | str, places: int = 4) -> Column:
+    """`total / count` rounded half up once, from whole numbers, so no digit of
+    an earlier division decides. NULL without a count."""
+    t, n, unit = _c(total).cast("bigint"), _c(count).cast("bigint"), 10 ** places
+    steps = F.call_function("div", F.abs(t) * (2 * unit) + n, F.nullif(n * 2, F.lit(0).cast("bigint")))
+    return (F.signum(t).cast("int") * steps).cast("decimal(18,0)") * F.lit(1).cast("decimal(1,0)") / F.lit(unit)
 
 
 def epoch_seconds(ts: Column | str) -> Column:

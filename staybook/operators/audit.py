@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staybook.functions.columns import LOG_MSG, log_details, ntz_literal
 from staybook.operators.ids import largest_id, rank_by
 
-LOG_PATTERN = r"^Room Reserved - Reservation ID: ([0-9]+), Room ID: ([0-9]+)$"
+LOG_PATTERN = r"^Room Reserved - Reservation ID: ([0-9]+), Room ID: ([0-9]+)\z"
 
 
 def run_time(now: datetime | None = None) -> datetime:
@@ -50,7 +50,7 @@ def parsed_log(audit_log: DataFrame) -> DataFrame:
     ok = text.rlike(LOG_PATTERN)
     rid = F.when(ok, F.regexp_extract(text, LOG_PATTERN, 1)).try_cast("bigint")
     room = F.when(ok, F.regexp_extract(text, LOG_PATTERN, 2)).try_cast("bigint")
-    parsed = ok & rid.isNotNull() & room.isNotNull()
+    parsed = ok & rid.isNotNull()  # a room number beyond bigint is a room that no reservation has
     return audit_log.select("log_id", F.when(parsed, rid).alias("_rid"),
                             F.when(parsed, room).alias("_room"), parsed.alias("_parsed"))
 
@@ -69,7 +69,7 @@ def audit_log_gaps(audit_log: DataFrame, reservations: DataFrame) -> DataFrame:
         F.col("_rid").alias("reservation_id"), F.lit("repeated").alias("problem"))
     unknown = per_id.join(res, "_rid", "left_anti").select(
         F.col("_rid").alias("reservation_id"), F.lit("unknown").alias("problem"))
-    mismatch = named.join(res, "_rid").where(F.col("_room") != F.col("room_id")) \
+    mismatch = named.join(res, "_rid").where(~F.col("_room").eqNullSafe(F.col("room_id"))) \
         .select(F.col("_rid").alias("reservation_id")).distinct() \
         .select("reservation_id", F.lit("room mismatch").alias("problem"))
     unparsed = logs.where(~F.col("_parsed")).select(

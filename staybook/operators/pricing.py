@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staybook.functions.columns import DATE_MISMATCH, charge, whole_seconds
+from staybook.functions.columns import DATE_MISMATCH, charge, epoch_seconds
 
 
 def catalog_prices(db: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -76,7 +76,7 @@ def reconcile_columns(given: F.Column, bad_text: F.Column) -> tuple[F.Column, F.
     """
     known = F.col("_found")
     differs = known & given.isNotNull() & \
-        (whole_seconds(given) != whole_seconds(F.col("_reservation_date")))
+        (epoch_seconds(given) != epoch_seconds("_reservation_date"))
     date = F.when(bad_text, F.lit(None)).when(known & given.isNull(), F.col("_reservation_date")) \
         .otherwise(given)
     reason = F.when(bad_text, F.lit("Invalid payment date")) \

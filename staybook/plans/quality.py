@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staybook.functions.columns import whole_seconds
+from staybook.functions.columns import epoch_seconds
 from staybook.operators.pricing import with_current_charge
 
 
@@ -48,7 +48,7 @@ def payment_date_mismatches(db: Mapping[str, DataFrame]) -> DataFrame:
     res = db["reservations"].select("reservation_id", "reservation_date")
     return db["payments"].select("payment_id", "reservation_id", "payment_date") \
         .join(res, "reservation_id") \
-        .where(whole_seconds(F.col("payment_date")) != whole_seconds(F.col("reservation_date"))) \
+        .where(epoch_seconds("payment_date") != epoch_seconds("reservation_date")) \
         .select("payment_id", "payment_date", "reservation_date")
 
 

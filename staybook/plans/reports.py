@@ -17,10 +17,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staybook.functions.columns import duckdb_folded, folded, ntz_literal
+from staybook.functions.columns import duckdb_folded, folded, mean_half_up, ntz_literal
 from staybook.sources.catalog import TOTAL
 
 
@@ -28,11 +28,14 @@ def refold(partial: DataFrame, name: str, keys: list[str], sums: list[str],
            out: str | None = None) -> DataFrame:
     """Second step of a folded-name aggregation: groups rows already
     aggregated per exact spelling of `name` (and `keys`) by the folded name,
-    summing `sums` and labelling each group by its smallest spelling."""
+    summing `sums`. A name is labelled by its smallest spelling, the same one in
+    all of its groups."""
     out = out or name
-    return partial.groupBy(folded(name).alias("_fold"), *keys).agg(
-        F.min(F.col(name)).alias(out), *[F.sum(c).alias(c) for c in sums]
-    ).drop("_fold")
+    groups = partial.groupBy(folded(name).alias("_fold"), *keys).agg(
+        F.min(F.col(name)).alias(out), *[F.sum(c).alias(c) for c in sums])
+    if keys:
+        groups = groups.withColumn(out, F.min(out).over(Window.partitionBy("_fold")))
+    return groups.drop("_fold")
 
 
 def paid_per_reservation(db: Mapping[str, DataFrame]) -> DataFrame:
@@ -175,7 +178,7 @@ def rating_by_location(db: Mapping[str, DataFrame]) -> DataFrame:
         F.sum("rating").alias("_sum"), F.count("rating").alias("_n"))
     return refold(partial, "reservation_location", [], ["_sum", "_n"], "Location").select(
         "Location",
-        F.round(F.col("_sum").cast("decimal(38,0)") / F.col("_n"), 4).cast("decimal(14,4)")
+        mean_half_up("_sum", "_n").cast("decimal(14,4)")
         .alias("Average_point"),
     ).orderBy(F.desc("Average_point"), "Location")
 
@@ -197,7 +200,7 @@ def rating_distribution_by_location(db: Mapping[str, DataFrame]) -> DataFrame:
 
 
 RATING_DISTRIBUTION_BY_LOCATION_SQL = f"""
-SELECT MIN(r.reservation_location) AS location, v.rating, CAST(COUNT(*) AS BIGINT) AS reviews
+SELECT MIN(MIN(r.reservation_location)) OVER (PARTITION BY {duckdb_folded('r.reservation_location')}) AS location, v.rating, CAST(COUNT(*) AS BIGINT) AS reviews
 FROM reviews v JOIN reservations r ON r.reservation_id = v.reservation_id
 GROUP BY {duckdb_folded('r.reservation_location')}, v.rating
 """
@@ -214,7 +217,7 @@ def monthly_rating_trend(db: Mapping[str, DataFrame]) -> DataFrame:
 
 
 MONTHLY_RATING_TREND_SQL = f"""
-SELECT MIN(r.reservation_location) AS location, CAST(date_trunc('month', r.checkout_date) AS DATE) AS month,
+SELECT MIN(MIN(r.reservation_location)) OVER (PARTITION BY {duckdb_folded('r.reservation_location')}) AS location, CAST(date_trunc('month', r.checkout_date) AS DATE) AS month,
   CAST(COUNT(*) AS BIGINT) AS reviews, CAST(AVG(v.rating) AS DOUBLE) AS avg_rating
 FROM reviews v JOIN reservations r ON r.reservation_id = v.reservation_id
 WHERE v.rating BETWEEN 1 AND 5
@@ -340,7 +343,7 @@ def monthly_revenue_by_location(db: Mapping[str, DataFrame]) -> DataFrame:
 
 
 MONTHLY_REVENUE_BY_LOCATION_SQL = f"""
-SELECT CAST(date_trunc('month', p.payment_date) AS DATE) AS month, MIN(r.reservation_location) AS location,
+SELECT CAST(date_trunc('month', p.payment_date) AS DATE) AS month, MIN(MIN(r.reservation_location)) OVER (PARTITION BY {duckdb_folded('r.reservation_location')}) AS location,
   CAST(COUNT(*) AS BIGINT) AS payments, CAST(SUM(p.amount) AS DECIMAL(28,2)) AS paid_amount
 FROM payments p JOIN reservations r ON r.reservation_id = p.reservation_id
 GROUP BY CAST(date_trunc('month', p.payment_date) AS DATE), {duckdb_folded('r.reservation_location')}

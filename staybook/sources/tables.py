@@ -26,9 +26,14 @@ def table_path(root: str, name: str) -> str:
     """
     single = os.path.join(root, f"{name}.parquet")
     folder = os.path.join(root, name)
-    if "://" not in root and not os.path.exists(single) and os.path.isdir(folder):
-        return folder
-    return single
+    return folder if not _exists(single) and _exists(folder) else single
+
+
+def _exists(path: str) -> bool:
+    """Whether the file system that Spark reads `path` from has it."""
+    spark = SparkSession.active()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,11 +61,16 @@ class Database(Mapping):
             self._tables[name] = scan_table(self.spark, self.root, name)
         return self._tables[name]
 
+    def _names(self) -> list[str]:
+        stored = [] if self.root is None else [
+            n for n in TABLES if n not in self._tables and _exists(table_path(self.root, n))]
+        return [*self._tables, *stored]
+
     def __iter__(self):
-        return iter(self._tables)
+        return iter(self._names())
 
     def __len__(self) -> int:
-        return len(self._tables)
+        return len(self._names())
 
     def with_tables(self, **tables: DataFrame) -> "Database":
         merged = dict(self._tables)

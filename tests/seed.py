@@ -1,7 +1,7 @@
-"""A small booking database built from the worked example of twenty guests.
+"""A small booking database of eight bookings, all made up for the tests.
 
-Guest n (1..20) has reservation n, one payment request and review n; guests
-21..29 have none. Every reservation has its own room, service and add-on, so
+Guest n (1..8) has reservation n, one payment request and review n; guests
+9..29 have none. Every reservation has its own room, service and add-on, so
 the facts below fix each charge. Names, emails and phone numbers are made up
 for the tests.
 """
@@ -18,30 +18,16 @@ from staybook.sources.tables import Database
 
 # n: (origin, hotel, booked, nights, room price, item price, service price, rating)
 FACTS = {
-    1: ("USA", "B", "2023-11-15 10:00:00", 3, 50, 7, 30, 4),
-    2: ("Canada", "C", "2023-12-20 15:30:00", 2, 50, 1, 50, 3),
-    3: ("UK", "A", "2024-01-05 08:45:00", 5, 70, 15, 15, 5),
-    4: ("Australia", "B", "2024-02-12 12:00:00", 1, 70, 3, 10, 5),
-    5: ("Germany", "C", "2024-03-25 09:15:00", 4, 50, 3, 80, 3),
-    6: ("France", "A", "2024-04-10 16:30:00", 2, 50, 10, 20, 2),
-    7: ("Brazil", "B", "2024-05-18 11:00:00", 3, 70, 3, 25, 4),
-    8: ("Mexico", "C", "2024-06-22 14:45:00", 1, 70, 10, 40, 5),
-    9: ("Spain", "A", "2024-07-03 07:30:00", 7, 50, 15, 15, 1),
-    10: ("Italy", "B", "2024-08-18 10:15:00", 2, 150, 3, 25, 4),
-    11: ("India", "C", "2024-09-15 10:00:00", 3, 150, 7, 30, 3),
-    12: ("Japan", "A", "2024-10-20 15:30:00", 2, 70, 3, 50, 4),
-    13: ("South Africa", "B", "2024-11-05 08:45:00", 5, 70, 15, 15, 5),
-    14: ("Argentina", "C", "2024-12-12 12:00:00", 1, 50, 10, 10, 5),
-    15: ("Russia", "A", "2025-01-25 09:15:00", 4, 50, 10, 80, 3),
-    16: ("China", "B", "2025-02-10 16:30:00", 2, 50, 10, 20, 2),
-    17: ("South Korea", "C", "2025-03-18 11:00:00", 3, 70, 10, 25, 4),
-    18: ("Mexico", "A", "2025-04-22 14:45:00", 1, 50, 1, 40, 5),
-    19: ("Canada", "B", "2025-05-03 07:30:00", 7, 50, 30, 15, 1),
-    20: ("Germany", "C", "2025-06-18 10:15:00", 2, 50, 15, 15, 4),
+    1: ("Norway", "Lake", "2023-03-04 09:20:00", 2, 60, 4, 12, 5),
+    2: ("Kenya", "Harbour", "2023-08-19 18:05:00", 3, 90, 6, 24, 4),
+    3: ("Norway", "Hill", "2024-01-30 07:55:00", 1, 120, 5, 25, 3),
+    4: ("Chile", "Lake", "2024-05-11 21:40:00", 4, 60, 8, 22, 2),
+    5: ("Japan", "Harbour", "2024-11-02 13:15:00", 6, 90, 2, 8, 5),
+    6: ("Kenya", "Hill", "2025-02-14 11:11:00", 2, 120, 10, 20, 4),
+    7: ("Chile", "Lake", "2025-06-21 08:30:00", 5, 60, 6, 34, 4),
+    8: ("Peru", "Harbour", "2025-09-09 16:45:00", 1, 90, 9, 31, 1),
 }
-AMOUNTS = {1: 261, 2: 202, 3: 500, 4: 83, 5: 532, 6: 160, 7: 294, 8: 120, 9: 560, 10: 356,
-           11: 561, 12: 246, 13: 500, 14: 70, 15: 560, 16: 160, 17: 315, 18: 91, 19: 665,
-           20: 160}
+AMOUNTS = {1: 152, 2: 360, 3: 150, 4: 360, 5: 600, 6: 300, 7: 500, 8: 130}
 
 
 def ts(text: str) -> dt.datetime:
@@ -56,7 +42,7 @@ def seed_database(spark: SparkSession) -> tuple[Database, object]:
         customers.append((n, f"Guest{n}", f"Family{n}", f"guest{n}@example.com",
                           dt.date(1980, 1, 1) + dt.timedelta(days=n), origin, f"+1 555 {n:04d}"))
     for n, (origin, hotel, booked, nights, room, item, service, rating) in FACTS.items():
-        rooms.append((n, 100 + n, "Single" if room == 50 else "Double" if room == 70 else "Suite",
+        rooms.append((n, 100 + n, "Single" if room == 60 else "Double" if room == 90 else "Suite",
                       Decimal(room)))
         services.append((n, f"Service {n}", Decimal(service)))
         items.append((n, f"Item {n}", Decimal(item)))

@@ -57,7 +57,9 @@ def combinations(shingles: np.ndarray, percent: int, ends: np.ndarray, frequent:
 
     Two linked sets differ in at most `errors` classes. If more classes than
     that hold a rare shingle, one of them is the same in both, so only those
-    are indexed; the partner indexes that class too, as it holds the same."""
+    are indexed; the partner indexes that class too, as it holds the same. A
+    set that indexes all its classes may have a partner that indexes only
+    those with a rare shingle, so one shared key is all that is certain."""
     n = len(shingles)
     own = int(np.searchsorted(ends, n))
     rare = np.ones(n, bool)
@@ -73,7 +75,7 @@ def combinations(shingles: np.ndarray, percent: int, ends: np.ndarray, frequent:
         telling = np.logical_or.reduceat(rare, first)
         keys = keys[telling] if telling.sum() > errors else keys
         out.append(keys)
-        least = min(least, max(1, len(keys) - errors))
+        least = min(least, max(1, int(telling.sum()) - errors))
         if len(first) <= errors:  # all classes that two such sets have in common could be empty
             prefix = shingles[:n - -(-n * percent // 100) + 1]
             out.append(mix(prefix + np.uint64(band)) * np.uint64(0x9E3779B97F4A7C15))

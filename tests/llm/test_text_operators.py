@@ -70,6 +70,21 @@ def test_linked_sets_always_share_a_combination():
         assert len(np.intersect1d(a, b))
 
 
+def test_linked_sets_share_as_many_combinations_as_each_needs():
+    rng, ends = np.random.default_rng(5), ngram_join.band_ends()
+    sides = set()
+    for _ in range(4000):
+        n = int(rng.integers(6, 60))
+        larger = np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+        smaller = np.sort(rng.choice(larger, -(-n * 85 // 100), replace=False))
+        rare = rng.choice(larger, int(rng.integers(0, n + 1)), replace=False)
+        frequent = np.setdiff1d(larger, rare)
+        (a, least_a), (b, least_b) = (ngram_join.combinations(s, 85, ends, frequent) for s in (larger, smaller))
+        assert len(np.intersect1d(a, b)) >= max(least_a, least_b)
+        sides.add((least_a > 1, least_b > 1))
+    assert len(sides) > 1
+
+
 def test_passages_are_found_and_clean_texts_left_alone(docs, nothing):
     found = {r["doc_id"]: r for r in passages.repeated_passages(docs).collect()}
     assert set(found) == {0, 1, 2, 3, 4, 5}

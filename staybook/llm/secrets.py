@@ -39,7 +39,13 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}", least=24),
 )
 MORE_RULES = (
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # the whole key: up to its END line or, where that is missing, header fields, long base64 lines and a last
+    # short one; loops are possessive, so that neither time nor stack grows with what does not match
+    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+                r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+                r"|(?:(?:\s|\\[nr])*+[A-Za-z-]++:\x20[^\r\n\\]*+(?=[\r\n\\]))*+"
+                r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{40,}+)*+"
+                r"(?:(?:\s|\\[nr])++(?:[A-Za-z0-9+/]++={1,2}+|[A-Za-z0-9+/]++(?=\s*+(?:[\r\n\\]|\z))))?+)", version=2),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 RULES = BASE_RULES + MORE_RULES

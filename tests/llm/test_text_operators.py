@@ -107,6 +107,29 @@ def test_secrets_are_scanned_once_and_joined_to_every_row(docs, nothing):
     assert secrets.scan_blobs(nothing).count() == 0
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # made-up keys of random letters
+    lines = ["".join(random.Random(i).choices("ABCxyz0189+/", k=64)) for i in range(400)] + ["Qx7/w+9Zk=="]
+    head, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    texts = {
+        "\n".join(["see", head, *lines, end, "the rest"]): "see\n[secret]\nthe rest",
+        "\r\n".join(["see", head, *lines, end, "the rest"]): "see\n[secret]\nthe rest".replace("\n", "\r\n"),
+        " ".join(["see", head, *lines, end, "the rest"]): "see [secret] the rest",
+        "\\n".join(['key="' + head, *lines, end + '"']): 'key="[secret]"',
+        f"{head}\n{fields}" + "\n".join([*lines, end, "the rest"]): "[secret]\nthe rest",
+        "\n".join([head, *lines, "the rest - of it"]): "[secret]\nthe rest - of it",
+        f"{head}\n{fields}" + "\n".join(lines): "[secret]",
+        "\n".join([head, *lines[:9], lines[9][:20]]): "[secret]",
+        f"a line {head} opens a key": "a line [secret] opens a key",
+        head + " - a" * 50_000: "[secret]" + " - a" * 50_000,
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.findings_by_row(rows, secrets.scan_blobs(rows))
+    clean = dict(found.select("doc_id", secrets.redact(found["text"], found["findings"])).collect())
+    assert [clean[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_mix_meets_targets(docs, nothing):
     sized = docs.withColumn("size", mixing.word_count(docs["text"]))
     rows = mixing.mixed(sized, "doc_id").collect()

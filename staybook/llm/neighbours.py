@@ -3,8 +3,9 @@
 Vectors are projected to a few random directions and put in order along a
 Hilbert curve through that space, once for each of several projections, each
 shifted by a random step. Each order is cut into key ranges that hold equal
-shares of the vectors. A query is compared with the range it falls into and the
-next ones on both sides; what its curves find is merged and ranked by the exact
+shares of the vectors, or fewer where many vectors have the same key. A query is
+compared with the range it falls into and the next ones on both sides, as many as
+it takes to hold enough vectors; what its curves find is merged and ranked by the exact
 distance. In vectors without any structure, near ones are only somewhat nearer
 on a curve, so ranges and curves are as many as recall asks for.
 """
@@ -22,6 +23,7 @@ from staybook.llm.vectors import lists, matrix, usable
 
 CURVES, AXES, DEPTH = 16, 8, 4
 RANGES, REACH = 48, 3
+LEAST = 200  # vectors that a query is compared with on each curve, if there are as many
 SLICE = 4096
 
 
@@ -52,18 +54,26 @@ def hilbert_keys(cells: np.ndarray, depth: int) -> np.ndarray:
 class Curves:
     """Projections, shifts and range bounds, fitted on a sample."""
 
-    def __init__(self, sample: np.ndarray, seed: int = 11):
+    def __init__(self, sample: np.ndarray, k: int = 10, seed: int = 11):
         rng = np.random.default_rng(seed)
         width = sample.shape[1]
-        self.curves = []
-        for _ in range(CURVES):
+        self.curves, self.reach = [], np.full((CURVES, RANGES), REACH)
+        enough = min(len(sample), max(LEAST, k + 1, len(sample) // RANGES * (REACH + 1)))
+        for number in range(CURVES):
             axes = np.linalg.qr(rng.normal(size=(width, min(AXES, width))))[0]
             spot = sample @ axes
             low, high = spot.min(0), spot.max(0)
             step = np.where(high > low, (high - low) / (1 << DEPTH), 1.0)
             curve = [axes, low - rng.random(len(low)) * step, step * (1 + 1 / (1 << DEPTH)), None]
             keys = np.sort(self._keys(sample, curve))
-            curve[3] = keys[np.arange(1, RANGES) * len(keys) // RANGES]
+            bounds = np.unique(keys[np.arange(1, RANGES) * len(keys) // RANGES])
+            curve[3] = bounds[bounds > keys[0]]  # no range is empty
+            held = np.concatenate([[0], np.searchsorted(keys, curve[3]), [len(keys)]])
+            for own in range(len(held) - 1):
+                reach = REACH
+                while held[min(own + reach + 1, len(held) - 1)] - held[max(own - reach, 0)] < enough:
+                    reach += 1
+                self.reach[number, own] = reach
             self.curves.append(curve)
 
     @staticmethod
@@ -107,25 +117,28 @@ def search(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
     empty = f"query_id long, rank int, `{key}` long, score double"
     if total == 0:
         return good.sparkSession.createDataFrame([], empty)
-    curves = Curves(matrix(good.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()["vector"]))
+    curves = Curves(matrix(good.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()["vector"]), k)
 
-    def place():
+    def place(asks: bool):
         def run(batches):
             for batch in batches:
                 for low in range(0, batch.num_rows, 1000):
                     part = batch.slice(low, 1000)
                     at = curves.ranges(matrix(part.column(1)))
+                    if asks:  # the reach goes along with the range
+                        at = at * RANGES + curves.reach[np.arange(CURVES), at]
                     yield pa.RecordBatch.from_arrays([*part.columns, lists(at)], names=["id", "vector", "ranges"])
         return run
 
     slices = -(-total // (RANGES * SLICE))
-    indexed = good.mapInArrow(place(), "id long, vector array<double>, ranges array<long>").select(
+    indexed = good.mapInArrow(place(False), "id long, vector array<double>, ranges array<long>").select(
         "id", "vector", F.lit(False).alias("asks"), F.posexplode("ranges").alias("curve", "range"),
         ).withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)))
-    asking = asked.mapInArrow(place(), "id long, vector array<double>, ranges array<long>").select(
-        "id", "vector", F.lit(True).alias("asks"), F.posexplode("ranges").alias("curve", "_own")).select(
+    asking = asked.mapInArrow(place(True), "id long, vector array<double>, ranges array<long>").select(
+        "id", "vector", F.lit(True).alias("asks"), F.posexplode("ranges").alias("curve", "_both")).select(
+        "*", F.floor(F.col("_both") / RANGES).alias("_own"), (F.col("_both") % RANGES).alias("_reach")).select(
         "id", "vector", "asks", "curve",
-        F.explode(F.sequence(F.col("_own") - REACH, F.col("_own") + REACH)).alias("range")).select(
+        F.explode(F.sequence(F.col("_own") - F.col("_reach"), F.col("_own") + F.col("_reach"))).alias("range")).select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("slice"))
 
     def compare(batches):

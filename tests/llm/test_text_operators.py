@@ -230,3 +230,10 @@ def test_neighbours_reach_their_recall(vectors):
         assert all(abs(distance[v] - s) < 1e-12 for v, s in found[i])
     assert hits >= 0.9 * 300
     assert neighbours.search(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_small_tables_give_all_neighbours(vectors):
+    _, table = vectors
+    few = table.where("vec_id < 8")
+    found = neighbours.search(few, few).groupBy("query_id").count().collect()
+    assert sorted(map(tuple, found)) == [(i, 7) for i in range(8)]

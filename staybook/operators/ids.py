@@ -4,11 +4,10 @@ Rows without an id get M+1, M+2, ... in ascending `seq`, where M is the
 largest id already stored or supplied. The number a row gets is its rank in
 `seq` order, so it is the same however the data is partitioned.
 
-The rank is computed without a single-partition window: approximate
-quantiles of `seq` cut the rows into balanced buckets (the cut points become
-literals, so a retried task sees the same buckets), an exact count per
-bucket gives each bucket's offset, and a window per bucket ranks the rows
-inside it.
+The rank is a prefix sum over range partitions: the rows are sorted into
+consecutive partitions and stored with their place in them, and a table with
+one count for each partition says how many rows come before it. So no task
+sees all rows, and the plan is the same at every size.
 """
 
 from __future__ import annotations
@@ -16,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
+from staybook.sources.tables import materialise
+
+PLACE_BITS = 33  # monotonically_increasing_id keeps the place in the partition in the lower 33 bits
 
 
 def largest_id(*columns: tuple[DataFrame, str]) -> int:
@@ -29,38 +30,20 @@ def largest_id(*columns: tuple[DataFrame, str]) -> int:
     return best
 
 
-def rank_by(df: DataFrame, order: str, rank_col: str = "_rank",
-            rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def rank_by(df: DataFrame, order: str, rank_col: str = "_rank") -> DataFrame:
     """Adds `rank_col`: the 1-based rank of each row in ascending `order`.
 
     `order` must be unique and non-NULL.
     """
-    n = df.count()
-    if n == 0:
-        return df.withColumn(rank_col, F.lit(None).cast("bigint"))
-    buckets = max(1, -(-n // rows_per_bucket))
-    if buckets == 1:
-        bucket = F.lit(0)
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = df.agg(F.percentile_approx(order, probs, 10_000).alias("q")).first()["q"]
-        cuts = sorted(set(int(c) for c in cuts))
-        bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col(order)))
-    tagged = df.withColumn("_bucket", bucket)
-    if buckets == 1:
-        offset = F.lit(0)
-    else:
-        sizes = tagged.groupBy("_bucket").agg(F.count("*").alias("_n")).collect()
-        offsets, running = {}, 0
-        for row in sorted(sizes, key=lambda r: r["_bucket"]):
-            offsets[row["_bucket"]] = running
-            running += row["_n"]
-        offset = F.element_at(
-            F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o))]),
-            F.col("_bucket"),
-        )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
-    return tagged.withColumn(rank_col, (offset + within).cast("bigint")).drop("_bucket")
+    placed = materialise(df.repartitionByRange(order).sortWithinPartitions(order)
+                         .withColumn("_at", F.monotonically_increasing_id()), "ranked-rows") \
+        .withColumn("_part", F.shiftright("_at", PLACE_BITS)) \
+        .withColumn("_place", F.col("_at").bitwiseAND((1 << PLACE_BITS) - 1))
+    # one row for each partition of the sort
+    before = placed.groupBy("_part").agg(F.count("*").alias("_n")).withColumn(
+        "_before", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).drop("_n")
+    return placed.join(F.broadcast(before), "_part") \
+        .select(*df.columns, (F.col("_before") + F.col("_place") + 1).alias(rank_col))
 
 
 def assign_ids(df: DataFrame, id_col: str, floor: int, order: str = "seq") -> DataFrame:

@@ -4,7 +4,9 @@ models."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import types as T
 
 from staybook.operators.graph import connected_components
 from staybook.operators.ids import assign_ids, rank_by
-from staybook.operators.intervals import islands
+from staybook.operators.intervals import islands, overlapping_pairs
 
 
 def test_ids_continue_the_stored_sequence_in_seq_order(spark):
@@ -22,13 +24,47 @@ def test_ids_continue_the_stored_sequence_in_seq_order(spark):
     assert got == {10: 8, 20: 9, 30: 10, 5: 99}
 
 
-def test_rank_is_the_same_with_many_buckets(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("seq")).repartition(9)
-    one = {r["seq"]: r["_rank"] for r in rank_by(df, "seq").collect()}
-    many = {r["seq"]: r["_rank"] for r in rank_by(df, "seq", rows_per_bucket=300).collect()}
-    assert one == many
-    assert sorted(one.values()) == list(range(1, 5001))
-    assert [one[s] for s in sorted(one)] == list(range(1, 5001))
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_rank_counts_across_partitions(spark, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("seq")).repartition(9)
+        ranks = {r["seq"]: r["_rank"] for r in rank_by(df, "seq").collect()}
+        assert [ranks[s] for s in sorted(ranks)] == list(range(1, 5001))
+        assert rank_by(df.limit(0), "seq").collect() == []
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+
+
+NIGHT = 24
+LENGTHS = [-30, 0, 1, NIGHT, 3 * NIGHT, 20 * NIGHT, 400 * NIGHT, 50 * 365 * NIGHT, 900 * 365 * NIGHT]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_pairs_of_any_length_meet_once(spark, seed):
+    """One-night and 50-year stays in the same tables, and longer ones."""
+    rng = random.Random(seed)
+    base = dt.datetime(1960, 1, 1)
+
+    def stays(n, lengths):
+        rows = []
+        for i in range(n):
+            start = base + dt.timedelta(hours=rng.choice([rng.randrange(2000), rng.randrange(60 * 365 * NIGHT)]))
+            rows.append((rng.choice([1, 1, 2]), i, start, start + dt.timedelta(hours=rng.choice(lengths))))
+        return rows
+
+    left, right = stays(150, LENGTHS), stays(150, LENGTHS[:4] if seed == 1 else LENGTHS)
+    ends = "room long, {0} long, {0}a timestamp_ntz, {0}b timestamp_ntz"
+    got = overlapping_pairs(
+        spark.createDataFrame(left + [(1, 900, None, base)], ends.format("x")),
+        spark.createDataFrame(right, ends.format("y")), "room", ("xa", "xb"), ("ya", "yb"),
+        (F.least("xa", "xb") <= F.greatest("ya", "yb")) & (F.least("ya", "yb") <= F.greatest("xa", "xb")))
+    want = [(x, y) for r, x, a, b in left for s, y, c, d in right
+            if r == s and min(a, b) <= max(c, d) and min(c, d) <= max(a, b)]
+    assert sorted((r["x"], r["y"]) for r in got.collect()) == sorted(want) != []
 
 
 def brute_islands(rows, touching_splits):

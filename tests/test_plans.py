@@ -51,12 +51,12 @@ def test_catalog_prices_are_broadcast(spark, small):
     assert text.count("BroadcastExchange") >= 2
 
 
-def test_interval_join_is_keyed_by_room_and_week(spark, small):
+def test_interval_join_is_keyed_by_room_and_time(spark, small):
     db = load_db(spark, small)
     typed = conform_reservation_requests(db["reservation_requests"])
     text = plan_text(conflicts_with_stored(typed, db["reservations"]))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
-    assert "_bk" in text
+    assert "_bucket" in text
 
 
 def test_trip_windows_are_keyed_by_guest_and_month(spark, small):

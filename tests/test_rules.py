@@ -92,20 +92,20 @@ def test_amount_is_replaced_and_charged_per_payment(spark, db):
                                    (3, None, 1, 777, None, 1, None)])
     typed = typed_payment_requests(raw)
     got = {r["seq"]: r["amount"] for r in price_payments(typed, db).collect()}
-    assert got == {1: Decimal("261.00"), 2: Decimal("261.00"), 3: None}
+    assert got == {1: Decimal("152.00"), 2: Decimal("152.00"), 3: None}
 
 
 def test_payment_dates_are_filled_kept_or_refused(spark, db):
     raw = payment_requests(spark, [
         (1, None, 1, 1, None, 1, None),
-        (2, None, 1, 1, "2023-11-15 10:00:00", 1, None),
-        (3, None, 1, 1, "2023-11-15 10:00:01", 1, None),
-        (4, None, 1, 1, "2023-02-30 10:00:00", 1, None),
+        (2, None, 1, 1, "2023-03-04 09:20:00", 1, None),
+        (3, None, 1, 1, "2023-03-04 09:20:01", 1, None),
+        (4, None, 1, 1, "2023-02-30 09:20:00", 1, None),
         (5, None, 1, 777, "2020-01-01 00:00:00", 1, None),
     ])
     got = {r["seq"]: (r["payment_date"], r["accepted"], r["reason"])
            for r in reconcile_payment_dates(typed_payment_requests(raw), db).collect()}
-    booked = dt.datetime(2023, 11, 15, 10, 0)
+    booked = dt.datetime(2023, 3, 4, 9, 20)
     assert got[1] == (booked, True, None)
     assert got[2] == (booked, True, None)
     assert got[3][1:] == (False, "Reservation date must match payment date")
@@ -126,9 +126,9 @@ def test_refused_request_does_not_block_a_later_one(spark, db):
     ])
     result = ingest.ingest_reservations(raw, db)
     got = {r["seq"]: (r["accepted"], r["reservation_id"]) for r in result.decisions.collect()}
-    assert got[1][0] is False and got[2] == (True, 21)
+    assert got[1][0] is False and got[2] == (True, 9)
     (log,) = result.log.collect()
-    assert log["log_details"] == "Room Reserved - Reservation ID: 21, Room ID: 25"
+    assert log["log_details"] == "Room Reserved - Reservation ID: 9, Room ID: 25"
     assert log["msg"] == "Room Reserved"
 
 
@@ -191,8 +191,8 @@ def test_invoice_pairs_every_payment_with_every_reservation(spark, db):
     from staybook.plans import reports
 
     pays = spark.createDataFrame(
-        [(1, 1, 1, dt.datetime(2023, 11, 15, 10), 1, Decimal("261.00")),
-         (2, 1, 2, dt.datetime(2023, 11, 15, 10), 1, Decimal("10.00"))],
+        [(1, 1, 1, dt.datetime(2023, 3, 4, 9, 20), 1, Decimal("152.00")),
+         (2, 1, 2, dt.datetime(2023, 3, 4, 9, 20), 1, Decimal("10.00"))],
         "payment_id long, customer_id long, reservation_id long, payment_date timestamp_ntz, "
         "paymenttype_id tinyint, amount decimal(18,2)")
     res = db["reservations"].union(db["reservations"].where("reservation_id = 2")

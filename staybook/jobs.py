@@ -27,7 +27,7 @@ from staybook.operators.conform import distinct_requests
 from staybook.operators.integrity import referential_audit as _referential_audit
 from staybook.operators.pricing import price_payments as _price_payments
 from staybook.operators.pricing import reconcile_payment_dates as _reconcile_payment_dates
-from staybook.plans import approx, checks, guests, ingest, models, quality, reports, rooms
+from staybook.plans import approx, changes, checks, guests, hotels, ingest, models, offers, quality, reports, rooms, views
 from staybook.plans.typed import typed_payment_requests
 from staybook.sources.tables import load_db, materialise, new_run_dir, write_table
 from staybook.streaming import streams
@@ -322,6 +322,45 @@ def unpaid_reservations(spark: SparkSession, root: str) -> DataFrame:
     return quality.unpaid_reservations(load_db(spark, root))
 
 
+# --- hotels, changes and published names -----------------------------------------------
+
+def cancellation_report(spark: SparkSession, root: str) -> DataFrame:
+    return hotels.cancellation_report(load_db(spark, root))
+
+
+def occupancy_rate_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return hotels.occupancy_rate_by_location(load_db(spark, root))
+
+
+def revenue_per_available_room(spark: SparkSession, root: str) -> DataFrame:
+    return hotels.revenue_per_available_room(load_db(spark, root))
+
+
+def refunds_due(spark: SparkSession, root: str) -> DataFrame:
+    return hotels.refunds_due(load_db(spark, root))
+
+
+def offer_alternative_rooms(spark: SparkSession, root: str) -> DataFrame:
+    db = load_db(spark, root)
+    return offers.offer_alternative_rooms(db["reservation_requests"], db)
+
+
+def apply_reservation_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the changed reservations and the log of changed values to a new
+    folder and returns the log."""
+    db = load_db(spark, root)
+    result = changes.apply_reservation_changes(db["reservation_requests"], db)
+    target = new_run_dir(spark, "reservation-changes")
+    write_table(result.reservations, target, "reservations")
+    return spark.read.parquet(write_table(result.log, target, "reservation_changes"))
+
+
+def publish_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the stored tables and the invoice view for SQL reads in this
+    session, and counts the rows under each name."""
+    return views.published_rows(spark, views.publish(load_db(spark, root)))
+
+
 # --- approximate, sampling and models ------------------------------------------------
 
 def approx_distinct_guests_by_location(spark: SparkSession, root: str) -> DataFrame:

@@ -143,9 +143,19 @@ TABLES: dict[str, Table] = {
             generated_key=True,
             max_chars={"msg": 255},
         ),
+        Table("hotels", _schema(("hotel_id", T.LongType()), ("hotel_name", T.StringType())), key="hotel_id"),
+        # The hotel that each room belongs to.
+        Table("hotel_rooms", _schema(("room_id", T.LongType()), ("hotel_id", T.LongType())), key="room_id"),
+        # Bookings that were not taken up: before the check-in withdrawn, else no-shows.
+        Table("cancellations", _schema(("reservation_id", T.LongType()), ("cancelled_at", T.TimestampNTZType())),
+              key="reservation_id"),
     ]
 }
 
+# Tables that analysts read by name.
+PUBLISHED = ["services", "reservation_items", "payment_types", "customers", "rooms", "reservations", "payments",
+             "reviews", "audit_log"]
+
 # The nine references between stored tables. Each one restricts deletes of
 # the parent and carries key changes of the parent into the child.
 REFERENCES: list[Reference] = [

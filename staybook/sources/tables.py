@@ -121,11 +121,10 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def register_views(db: Mapping[str, DataFrame], views: Mapping[str, DataFrame] | None = None) -> None:
-    """Publish tables and derived views by name, for SQL reads."""
-    for name, df in db.items():
-        df.createOrReplaceTempView(name)
-    for name, df in (views or {}).items():
+def register_views(tables: Mapping[str, DataFrame]) -> None:
+    """Publish tables and derived views by name, for SQL reads. A name that is
+    already published is replaced."""
+    for name, df in tables.items():
         df.createOrReplaceTempView(name)
 
 

@@ -30,7 +30,7 @@ from staybook.operators.pricing import reconcile_payment_dates as _reconcile_pay
 from staybook.plans import approx, changes, checks, guests, hotels, ingest, models, offers, quality, reports, rooms, views
 from staybook.plans.typed import typed_payment_requests
 from staybook.sources.tables import load_db, materialise, new_run_dir, write_table
-from staybook.streaming import streams
+from staybook.streaming import admission, streams
 
 
 def conform_reservation_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -425,7 +425,7 @@ def stream_dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_admit_reservations(spark: SparkSession, root: str) -> DataFrame:
-    out = _run_stream(spark, root, "admit-reservations", streams.stream_admit_reservations)
+    out = _run_stream(spark, root, "admit-reservations", admission.stream_admit_reservations)
     return streams.committed_rows(spark, out, "decisions", streams.DECISION_SCHEMAS["reservations"])
 
 

@@ -53,64 +53,3 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     return spark
-
-
-_SHIPPED: set[str] = set()
-
-
-def _workers_can_import(spark: SparkSession) -> bool:
-    def probe(_):
-        try:
-            import staybook  # noqa: F401
-            return True
-        except ImportError:
-            return False
-
-    return bool(spark.sparkContext.parallelize([0], 1).map(probe).first())
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per application.
-
-    Python functions run by `mapInPandas` are pickled by reference, so
-    workers need the package. When a one-task probe shows they cannot import
-    it (it was neither installed nor passed with `--py-files`), the package is
-    zipped into the shared checkpoint folder (written through Hadoop's file
-    system, so HDFS and object stores work) and added with `addPyFile`.
-    """
-    import hashlib
-    import io
-    import zipfile
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    if _workers_can_import(spark):
-        _SHIPPED.add(app)
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    files = sorted(
-        os.path.join(d, f) for d, _, fs in os.walk(pkg) for f in fs if f.endswith(".py"))
-    digest = hashlib.sha1()
-    for f in files:
-        with open(f, "rb") as fh:
-            digest.update(f.encode() + fh.read())
-    from staybook.sources.tables import shared_dir
-
-    target = f"{shared_dir(spark).rstrip('/')}/staybook-code/staybook-{digest.hexdigest()[:16]}.zip"
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        buf = io.BytesIO()
-        with zipfile.ZipFile(buf, "w") as zf:
-            for f in files:
-                zf.write(f, os.path.relpath(f, os.path.dirname(pkg)))
-        part = jvm.org.apache.hadoop.fs.Path(f"{target}.{os.getpid()}.part")
-        out = fs.create(part, True)
-        out.write(bytearray(buf.getvalue()))
-        out.close()
-        fs.rename(part, path)
-    sc.addPyFile(target)
-    _SHIPPED.add(app)

@@ -1,71 +1,83 @@
 """Exactly-once outputs for `foreachBatch` streams.
 
-Structured Streaming may run a micro-batch again after a failure, with the
-same batch id. Each micro-batch writes its output for a table into a new
-folder `<root>/<table>/batch=<id>-<token>`; the folder counts once its
-`_SUCCESS` marker exists, and a batch id that already has a committed folder
-is not written again. Readers take one committed folder per batch id, so a
-retried or restarted batch never shows twice and an interrupted write never
-shows at all. Nothing is deleted.
+Structured Streaming may run a micro-batch again after a failure, with the same
+batch id. A micro-batch writes all its tables to new folders and then one commit
+record that names them. Readers follow the records, so the tables of a batch
+become visible together, an interrupted batch shows nothing, and a batch that has
+a record is not written again. Nothing is deleted.
+
+A record can also hold notes, such as the last id given out, for the next
+micro-batch. It reads one record and none of the rows written before.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_BATCH = re.compile(r"^batch=(\d+)-([0-9a-f]+)$")
-
 
 class BatchLog:
+    """The outputs of one stream, in a folder of its own."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.records = f"{self.root}/_commits"
+
+    def _file(self, path: str):
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place, place.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _fs(self, path: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def committed(self, batch_id: int) -> bool:
+        place, files = self._file(f"{self.records}/{batch_id}")
+        return files.exists(place)
 
-    def committed(self, table: str) -> dict[int, str]:
-        """Batch id -> committed folder, for one table."""
-        p, fs = self._fs(f"{self.root}/{table}")
-        if not fs.exists(p):
+    def notes(self, batch_id: int) -> dict:
+        """What the batch before this one noted; nothing for the first batch."""
+        place, files = self._file(f"{self.records}/{batch_id - 1}")
+        if not files.exists(place):
             return {}
-        out: dict[int, str] = {}
-        jvm = self.spark._jvm
-        for st in fs.listStatus(p):
-            m = _BATCH.match(st.getPath().getName())
-            if not m or not st.isDirectory():
-                continue
-            if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                continue
-            bid = int(m.group(1))
-            path = st.getPath().toString()
-            if bid not in out or path < out[bid]:
-                out[bid] = path
-        return out
-
-    def write(self, df: DataFrame, table: str, batch_id: int) -> None:
-        """Write one micro-batch's rows of a table, unless already committed."""
-        if batch_id in self.committed(table):
+        stream = files.open(place)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))["notes"]
+        finally:
+            stream.close()
+
+    def write(self, tables: Mapping[str, DataFrame], batch_id: int, notes: dict | None = None) -> None:
+        """Write the tables of one micro-batch and commit them together."""
+        if self.committed(batch_id):
             return
-        df.write.parquet(f"{self.root}/{table}/batch={batch_id}-{uuid.uuid4().hex}")
+        folder = f"batch={batch_id}-{uuid.uuid4().hex}"
+        for name, rows in tables.items():
+            rows.write.parquet(f"{self.root}/{name}/{folder}")
+        place, files = self._file(f"{self.records}/{batch_id}")
+        out = files.create(place, False)
+        out.write(bytearray(json.dumps(
+            {"batch": batch_id, "folder": folder, "tables": list(tables), "notes": notes or {}}).encode()))
+        out.close()
+
+    def _folders(self, table: str) -> list[str]:
+        place, files = self._file(self.records)
+        if not files.exists(place):
+            return []
+        rows = self.spark.read.schema("batch long, folder string, tables array<string>").json(self.records) \
+            .where(F.array_contains("tables", table)).orderBy("batch").select("folder").collect()
+        return [f"{self.root}/{table}/{r['folder']}" for r in rows]
 
-    def read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """All committed rows of a table, of batches with id below `before`."""
-        paths = [p for b, p in sorted(self.committed(table).items())
-                 if before is None or b < before]
-        if not paths:
+    def _read(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        """All committed rows of a table."""
+        return self._read(self._folders(table), schema)
 
     def latest(self, table: str, schema: T.StructType) -> DataFrame:
-        """The committed rows of the highest batch id (for snapshot outputs)."""
-        done = self.committed(table)
-        if not done:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(done[max(done)])
+        """The rows of the last committed batch, for outputs that are snapshots."""
+        return self._read(self._folders(table)[-1:], schema)

@@ -8,11 +8,10 @@ resumes where it stopped. Two shapes are used:
   state in Spark's state store, grouped by the exact location spelling;
   each micro-batch folds spellings into groups ignoring case, accents and
   trailing spaces and commits a snapshot of the folded totals.
-* Ingest-like streams (admission, pricing, sign-ups, audit log, conflict
-  alerts) run the batch operator on each micro-batch inside `foreachBatch`,
-  against the stored tables plus everything earlier batches committed.
-  Outputs go through `BatchLog`, so a retried batch writes nothing twice,
-  and replayed requests are dropped against the decisions already made.
+* Ingest-like streams (pricing, sign-ups, audit log, conflict alerts) run the
+  batch operator on each micro-batch inside `foreachBatch`. Outputs go through
+  `BatchLog`, so a retried batch writes nothing twice; replayed requests are
+  dropped by the state store. Admission has its own module.
 
 Nothing is ever expired: bookings are accepted for any date, so no
 watermark or state timeout is set.
@@ -28,14 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from staybook.functions.columns import folded, log_details, parse_datetime
+from staybook.functions.columns import folded, parse_datetime
 from staybook.operators.audit import log_rows, run_time
 from staybook.operators.availability import conflicts_with_stored
 from staybook.operators.conform import conform_reservation_requests
 from staybook.operators.ids import largest_id
 from staybook.plans import ingest
 from staybook.sources.catalog import TABLES, schema_of
-from staybook.sources.tables import load_db, table_path
+from staybook.sources.tables import load_db, materialise, table_path
 from staybook.streaming.commits import BatchLog
 
 DECISION_SCHEMAS = {
@@ -65,7 +64,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
     return reader.parquet(path)
 
 
-def _start(df: DataFrame, checkpoint: str, sink: Callable | None = None,
+def start(df: DataFrame, checkpoint: str, sink: Callable | None = None,
            output_mode: str = "append", available_now: bool = True,
            fmt_path: str | None = None) -> StreamingQuery:
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
@@ -100,9 +99,9 @@ def stream_bookings_per_day(spark: SparkSession, root: str, out: str, checkpoint
         folded_rows = batch.groupBy("booking_day", folded("reservation_location").alias("_f")) \
             .agg(F.min("reservation_location").alias("location"), F.sum("n").alias("requests")) \
             .select("booking_day", "location", F.col("requests").cast("bigint"))
-        log.write(folded_rows, "bookings_per_day", batch_id)
+        log.write({"bookings_per_day": folded_rows}, batch_id)
 
-    return _start(counts, checkpoint, snapshot, "complete", available_now)
+    return start(counts, checkpoint, snapshot, "complete", available_now)
 
 
 def stream_revenue_by_location(spark: SparkSession, root: str, out: str, checkpoint: str,
@@ -122,9 +121,9 @@ def stream_revenue_by_location(spark: SparkSession, root: str, out: str, checkpo
             F.sum("s").alias("paid_amount")).select(
             "location", F.col("payments").cast("bigint"),
             F.col("paid_amount").cast("decimal(28,2)"))
-        log.write(rows, "revenue_by_location", batch_id)
+        log.write({"revenue_by_location": rows}, batch_id)
 
-    return _start(sums, checkpoint, snapshot, "complete", available_now)
+    return start(sums, checkpoint, snapshot, "complete", available_now)
 
 
 # --- per-batch operators ----------------------------------------------------------------
@@ -136,7 +135,7 @@ def stream_dedupe_requests(spark: SparkSession, root: str, out: str, checkpoint:
     every column, which for this batch means equal `seq`. The file sink and
     its checkpoint make the append exactly once across restarts."""
     raw = read_stream(spark, root, "reservation_requests", max_files_per_trigger)
-    return _start(raw.dropDuplicates(["seq"]), checkpoint, None, "append", available_now,
+    return start(raw.dropDuplicates(["seq"]), checkpoint, None, "append", available_now,
                   os.path.join(out, "reservation_requests"))
 
 
@@ -158,70 +157,54 @@ def stream_conflict_alerts(spark: SparkSession, root: str, out: str, checkpoint:
         hits = conflicts_with_stored(typed, stored).where("conflicts > 0")
         rows = hits.join(typed.select("seq", "room_id"), "seq").select("seq", "room_id",
                                                                         "conflicts")
-        log.write(rows, "conflict_alerts", batch_id)
+        log.write({"conflict_alerts": rows}, batch_id)
         typed.unpersist()
 
-    return _start(raw.dropDuplicates(["seq"]), checkpoint, alert, "append", available_now)
+    return start(raw.dropDuplicates(["seq"]), checkpoint, alert, "append", available_now)
 
 
 def _incremental(spark: SparkSession, root: str, out: str, table: str, batch_name: str,
                  key: str, run: Callable) -> Callable[[DataFrame, int], None]:
     """A foreachBatch body that ingests each micro-batch against the stored
-    tables plus the rows earlier micro-batches accepted.
+    tables, opened anew, plus the rows earlier micro-batches accepted.
 
     New ids must stay clear of ids that requests supply later, which a
     stream cannot know. Each run therefore starts its numbering above every
     id supplied in the input present when the run starts; a run over the
     whole input numbers exactly like the batch ingest."""
-    stored = load_db(spark, root)
-    floor0 = largest_id((stored[batch_name], key))
+    floor = largest_id((load_db(spark, root)[batch_name], key))
     log = BatchLog(spark, out)
-    decisions_schema = DECISION_SCHEMAS[table]
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in log.committed("decisions"):
+        if log.committed(batch_id):
             return
-        earlier = log.read("decisions", decisions_schema, before=batch_id)
-        fresh = batch.join(earlier.select("seq"), "seq", "left_anti")
-        added = log.read(table, TABLES[table].schema, before=batch_id)
-        db = stored.with_tables(**{table: stored[table].unionByName(added)})
-        floor = max(floor0, largest_id((earlier, key)))
-        result = run(fresh, db, floor)
-        log.write(result.rows, table, batch_id)
-        log.write(result.quarantine, "quarantine", batch_id)
-        log.write(result.decisions, "decisions", batch_id)
+        stored = load_db(spark, root)
+        db = stored.with_tables(**{table: stored[table].unionByName(log.read(table, TABLES[table].schema))})
+        last = max(floor, log.notes(batch_id).get("last_id", 0))
+        result = run(batch, db, last)
+        decisions = materialise(result.decisions, "decisions")
+        log.write({table: result.rows, "quarantine": result.quarantine, "decisions": decisions}, batch_id,
+                  {"last_id": max(last, largest_id((decisions.where("accepted"), key)))})
 
     return body
 
 
-def stream_admit_reservations(spark: SparkSession, root: str, out: str, checkpoint: str,
-                              max_files_per_trigger: int | None = None,
-                              available_now: bool = True) -> StreamingQuery:
-    """Admits booking requests as they arrive, with the rules of the batch
-    ingest; accepted stays of earlier micro-batches block later requests."""
-    raw = read_stream(spark, root, "reservation_requests", max_files_per_trigger)
-    body = _incremental(spark, root, out, "reservations", "reservation_requests",
-                        "reservation_id",
-                        lambda b, db, floor: ingest.ingest_reservations(b, db, id_floor=floor))
-    return _start(raw, checkpoint, body, "append", available_now)
-
-
 def stream_price_payments(spark: SparkSession, root: str, out: str, checkpoint: str,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    raw = read_stream(spark, root, "payment_requests", max_files_per_trigger)
+    raw = read_stream(spark, root, "payment_requests", max_files_per_trigger).dropDuplicates(["seq"])
     body = _incremental(spark, root, out, "payments", "payment_requests", "payment_id",
                         lambda b, db, floor: ingest.ingest_payments(b, db, id_floor=floor))
-    return _start(raw, checkpoint, body, "append", available_now)
+    return start(raw, checkpoint, body, "append", available_now)
 
 
 def stream_ingest_guests(spark: SparkSession, root: str, out: str, checkpoint: str,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    raw = read_stream(spark, root, "guest_signups", max_files_per_trigger)
+    raw = read_stream(spark, root, "guest_signups", max_files_per_trigger).dropDuplicates(["seq"])
     body = _incremental(spark, root, out, "customers", "guest_signups", "customer_id",
                         lambda b, db, floor: ingest.ingest_guests(b, db, id_floor=floor))
-    return _start(raw, checkpoint, body, "append", available_now)
+    return start(raw, checkpoint, body, "append", available_now)
 
 
 def stream_audit_log(spark: SparkSession, root: str, out: str, checkpoint: str,
@@ -229,23 +212,19 @@ def stream_audit_log(spark: SparkSession, root: str, out: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """One audit-log row per reservation appended to the reservations table,
     numbered above the stored log and every earlier micro-batch."""
-    res = read_stream(spark, root, "reservations", max_files_per_trigger)
-    stored_log = load_db(spark, root)["audit_log"]
+    added = read_stream(spark, root, "reservations", max_files_per_trigger) \
+        .select("reservation_id", "room_id").dropDuplicates(["reservation_id"])
+    last_stored = largest_id((load_db(spark, root)["audit_log"], "log_id"))
     log = BatchLog(spark, out)
-    schema = TABLES["audit_log"].schema
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in log.committed("audit_log"):
+        if log.committed(batch_id):
             return
-        earlier = log.read("audit_log", schema, before=batch_id)
-        logged = earlier.select(F.col("log_details").alias("_d"))
-        fresh = batch.select("reservation_id", "room_id").distinct() \
-            .withColumn("_d", log_details(F.col("reservation_id"), F.col("room_id"))) \
-            .join(logged, "_d", "left_anti").drop("_d")
-        first = max(largest_id((stored_log, "log_id")), largest_id((earlier, "log_id"))) + 1
-        log.write(log_rows(fresh, first, run_time()), "audit_log", batch_id)
-
-    return _start(res, checkpoint, body, "append", available_now)
+        rows = materialise(batch, "logged-reservations")
+        last = log.notes(batch_id).get("last_log_id", last_stored)
+        log.write({"audit_log": log_rows(rows, last + 1, run_time())}, batch_id, {"last_log_id": last + rows.count()})
+
+    return start(added, checkpoint, body, "append", available_now)
 
 
 # --- results ----------------------------------------------------------------------------

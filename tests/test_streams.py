@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import canonical, duckdb_rows, spark_rows
+from seed import seed_database
+from staybook.functions.columns import ROOM_TAKEN, log_details
 from staybook.plans import ingest
-from staybook.sources.catalog import TABLES
+from staybook.sources.catalog import RAW_SCHEMAS, TABLES
 from staybook.sources.tables import load_db
-from staybook.streaming import streams
+from staybook.streaming import admission, streams
+from staybook.streaming.commits import BatchLog
 
 STORED = list(TABLES)
 
@@ -69,7 +72,7 @@ def test_stream_admission_equals_batch(spark, split_db, scratch):
         os.symlink(os.path.join(root, name), os.path.join(live_root, name))
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     run_in_two_steps(spark, live_root, parts, "reservation_requests",
-                     streams.stream_admit_reservations, out, ckpt, all_first=True)
+                     admission.stream_admit_reservations, out, ckpt)
     got = streams.committed_rows(spark, out, "decisions", streams.DECISION_SCHEMAS["reservations"])
     raw = batch_root_view(spark, root, parts, "reservation_requests")
     want = ingest.ingest_reservations(raw, load_db(spark, root)).decisions
@@ -77,7 +80,62 @@ def test_stream_admission_equals_batch(spark, split_db, scratch):
     a = canonical(spark_rows(got.select("seq", "accepted", "reason")))
     b = canonical(spark_rows(want.select("seq", "accepted", "reason")))
     assert a == b
-    assert canonical(spark_rows(got)) == canonical(spark_rows(want))
+    supplied = raw.where("reservation_id is not null").select("seq")
+    assert canonical(spark_rows(got.join(supplied, "seq", "left_semi"))) == canonical(
+        spark_rows(want.join(supplied, "seq", "left_semi")))
+    new = [r["reservation_id"] for r in got.where("accepted").join(supplied, "seq", "left_anti").orderBy("seq").collect()]
+    stored = load_db(spark, root)
+    assert new == sorted(set(new)) and new[0] > stored["reservations"].agg(F.max("reservation_id")).first()[0]
+    rows = streams.committed_rows(spark, out, "reservations", TABLES["reservations"].schema)
+    ids = [r[0] for r in rows.select("reservation_id").collect()]
+    assert len(ids) == len(set(ids)) == got.where("accepted").count()
+    logged = streams.committed_rows(spark, out, "audit_log", TABLES["audit_log"].schema)
+    expected = rows.select(log_details(F.col("reservation_id"), F.col("room_id")))
+    assert canonical(spark_rows(logged.select("log_details"))) == canonical(spark_rows(expected))
+    assert logged.select("log_id").distinct().count() == len(ids)
+
+
+def test_refused_request_keeps_its_id_across_micro_batches(spark, scratch):
+    """A supplied id stays taken although its first request was refused for its
+    room. The requests are made up for this test."""
+    db, _ = seed_database(spark)
+    root = os.path.join(scratch, "db")
+    for name, table in db.items():
+        table.write.parquet(os.path.join(root, name))
+
+    def request(seq, reservation_id, room, day):
+        return (seq, reservation_id, 1, 1, 1, room, "2025-11-01 10:00:00", "Hotel A", 2,
+                f"2026-01-{day:02d} 14:00:00", f"2026-01-{day + 2:02d} 10:00:00")
+
+    files = [[request(1, None, 21, 10), request(2, 500, 21, 11)],
+             [request(3, 500, 22, 10), request(4, 3, 23, 10), request(5, None, 21, 12)],
+             [request(5, None, 21, 12), request(6, None, 21, 13), request(7, 600, 22, 10)]]
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for rows in files:
+        spark.createDataFrame(rows, RAW_SCHEMAS["reservation_requests"]).coalesce(1) \
+            .write.mode("append").parquet(os.path.join(root, "reservation_requests"))
+        admission.stream_admit_reservations(spark, root, out, ckpt).awaitTermination()
+    got = streams.committed_rows(spark, out, "decisions", streams.DECISION_SCHEMAS["reservations"])
+    reasons = {r["seq"]: r["reason"] for r in got.collect()}
+    assert reasons == {1: None, 2: ROOM_TAKEN, 3: "duplicate reservation_id", 4: "duplicate reservation_id", 5: None,
+                       6: ROOM_TAKEN, 7: None}
+    ids = {r["seq"]: r["reservation_id"] for r in got.where("accepted").collect()}
+    assert ids[7] == 600 and ids[1] < ids[5] and ids[5] > 500
+
+
+def test_commit_shows_all_tables_or_none(spark, scratch):
+    """A batch that stopped between two tables shows nothing, and its repetition
+    shows everything once."""
+    log = BatchLog(spark, scratch)
+    rows = spark.range(3)
+    broken = rows.select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        log.write({"first": rows, "second": broken}, 0, {"last": 3})
+    assert log.read("first", rows.schema).count() == 0 and log.notes(1) == {}
+    for _ in range(2):
+        log.write({"first": rows, "second": rows}, 0, {"last": 3})
+    assert log.read("first", rows.schema).count() == log.read("second", rows.schema).count() == 3
+    assert log.notes(1) == {"last": 3}
 
 
 def test_stream_counts_equal_batch(spark, split_db, scratch):

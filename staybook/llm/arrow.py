@@ -62,3 +62,22 @@ def rows_of_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tabl
             last = keys[a]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows in larger pieces, none of which ends within rows of equal `key`."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        keys = np.asarray(batch.column(batch.schema.get_field_index(key)))
+        others = np.flatnonzero(keys != keys[-1])
+        cut = int(others[-1]) + 1 if len(others) else 0
+        if held and (cut or keys[0] != np.asarray(held[-1].column(batch.schema.get_field_index(key)))[-1]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)

@@ -14,26 +14,40 @@ enough to find every link. Small sets that leave too many classes empty are
 indexed by the single shingles of their prefix as well. No link is missed, and
 texts that merely share a passage rarely meet.
 
-Sets that meet are gathered into cells of bounded size, in which every pair is
-verified. Only as many links leave a cell as tie its groups together. Copies
-with equal sets are one set throughout.
+Every set also has a sketch: for each of 512 ranges of hashes, whether it holds an
+odd number of shingles there. Two sets differ in at least as many shingles as their
+sketches do in bits, so most sets that merely meet are told apart without reading
+them. The others are verified in two rounds:
+
+1. Of those that meet and could link, each set goes to one other, its hub. Every
+   pair that comes together at a hub is verified. This ties large groups of near
+   copies together while each set travels once.
+2. Sets that meet, could link and are still in different groups are verified pair
+   by pair.
+
+A link is thus found in the second round unless the first has tied its ends already.
+Copies with equal sets are one set throughout.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybook.llm.arrow import rows_of_key, text_blocks
+from staybook.llm.arrow import rows_of_key, text_blocks, whole_keys
 from staybook.llm.tables import read, staged
 from staybook.llm.words import Hasher, mix, shingle_sets
 from staybook.operators.graph import connected_components
 
 BAND = 1.6  # each size band ends at this times where it starts
-CELL_ROWS = 512
-CELL_SHINGLES = 1_500_000
+SKETCH_BITS = 512
+CELL_ROWS = 256  # sets that are verified together with a hub
+FEW = 32
+MEETING_ROWS = 2048  # sets of one combination that are compared by sketch at once
 FREQUENT = 3  # documents of one batch that make a shingle a candidate for the frequent ones
 FREQUENT_MOST = 200_000  # frequent shingles sent to every task; which ones they are never changes the result
 
@@ -43,6 +57,38 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    counts = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def could_link(sizes: np.ndarray, sketches: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets `a` and `b` could link, by their sizes and sketches."""
+    differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(-1, dtype=np.int64)
+    total, smaller = sizes[a] + sizes[b], np.minimum(sizes[a], sizes[b])
+    return ((100 + percent) * differ <= (100 - percent) * total) & (100 * smaller >= percent * (total - smaller))
+
+
+def possible_pairs(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int,
+                   asked: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of equal key, which are consecutive, whose sets could link. Of keys
+    with many rows, each row that is `asked` meets all others."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    lengths = np.diff(np.append(starts, len(keys)))
+    few = np.repeat(lengths <= FEW, lengths)
+    for step in range(1, min(FEW, int(lengths.max(initial=0)))):
+        a = np.flatnonzero((keys[step:] == keys[:-step]) & few[:-step])
+        a = a[could_link(sizes, sketches, a, a + step, percent)]
+        yield a, a + step
+    for start, length in zip(starts[lengths > FEW], lengths[lengths > FEW]):
+        rows = np.arange(start, start + length)
+        firsts = rows if asked is None else rows[asked[rows]]
+        for at in range(0, len(firsts), FEW):
+            a, b = np.nonzero(could_link(sizes, sketches, firsts[at:at + FEW, None], rows[None], percent))
+            a, b = firsts[at + a], rows[b]
+            yield a[a != b], b[a != b]
+
+
 def band_ends(longest: int = 1 << 40) -> np.ndarray:
     """Largest set size of each band."""
     ends = [1]
@@ -136,15 +182,16 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
             at = np.flatnonzero(docs >= FREQUENT)
             nothing = pa.nulls(len(at))
             return pa.RecordBatch.from_arrays(
-                [nothing.cast(key_type), nothing.cast(pa.int64()), nothing.cast(pa.int64()),
+                [nothing.cast(key_type), nothing.cast(pa.int64()), nothing.cast(pa.int64()), nothing.cast(pa.binary()),
                  pa.array(tokens[at].view(np.int64)), pa.array(docs[at])], names=names)
 
-        names = ["_key", "n", "node", "shingle", "docs"]
+        names = ["_key", "n", "node", "sketch", "shingle", "docs"]
         for part, sets in _set_batches(batches, "_text", words):
             key_type, nothing = part.column(0).type, pa.nulls(len(sets), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([fingerprint(s) if len(s) else None for s in sets], pa.int64()), nothing, nothing], names=names)
+                 pa.array([fingerprint(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([sketch(s) if len(s) else None for s in sets], pa.binary()), nothing, nothing], names=names)
             held += sets
             if sum(map(len, held)) > 4_000_000:
                 yield common()
@@ -180,24 +227,34 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
         if held is not None and matched:
             yield held
 
-    def meet(batches):
-        held = np.zeros(2, np.int64)  # the last combination and its first set
-        any_yet = False
-        for batch in batches:
-            combination, node = (np.asarray(c) for c in batch.columns)
-            if not len(node):
-                continue
-            new = np.concatenate([[not any_yet or combination[0] != held[0]], combination[1:] != combination[:-1]])
-            run = np.cumsum(new)
-            hub = np.concatenate([held[1:], node[new]])[run]
-            held, any_yet = np.array([combination[-1], hub[-1]]), True
-            pairs = np.unique(np.stack([hub, node], 1)[hub != node], axis=0)
-            if len(pairs):
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["src", "dst"])
+    def arrays(part):
+        bits = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint64).reshape(part.num_rows, -1)
+        return np.asarray(part["node"]), np.asarray(part["n"]), bits
+
+    def pair_batch(hub, node):
+        pairs = np.unique(np.sort(np.stack([hub, node], 1), axis=1), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["hub", "node"])
+
+    def choose(batches):
+        for batch in batches:  # sets with one combination need not all meet here
+            node, n, bits = arrays(batch)
+            combination = np.asarray(batch["combination"])
+            new = np.concatenate([[True], combination[1:] != combination[:-1]]) if len(node) else np.zeros(0, bool)
+            new[::CELL_ROWS] = True
+            for a, b in possible_pairs(np.cumsum(new), n, bits, percent):
+                yield pair_batch(node[a], node[b])
+
+    def compare(batches):
+        for part in whole_keys(batches, "part"):
+            node, n, bits = arrays(part)
+            group, minor = np.asarray(part["group"]), np.asarray(part["minor"])
+            for a, b in possible_pairs(np.asarray(part["part"]), n, bits, percent, minor):
+                apart = group[a] != group[b]
+                yield pair_batch(node[a[apart]], node[b[apart]])
 
     kind = rows.schema["_key"].dataType.simpleString()
-    counted = staged(rows.mapInArrow(measure, f"_key {kind}, n long, node long, shingle long, docs long"), "set-sizes")
-    measured = counted.where("docs is null").select("_key", "n", "node")
+    counted = staged(rows.mapInArrow(measure, f"_key {kind}, n long, node long, sketch binary, shingle long, docs long"), "set-sizes")
+    measured = counted.where("docs is null").select("_key", "n", "node", "sketch")
     frequent = np.sort(np.asarray(
         counted.where("docs is not null").groupBy("shingle").agg(F.sum("docs").alias("docs"))
         .orderBy(F.desc("docs"), "shingle").limit(FREQUENT_MOST).select("shingle").toArrow()["shingle"]
@@ -208,29 +265,10 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       .mapInArrow(shared, columns), "shared-combinations")
     # a set that shares fewer combinations with all others than it would with one linked set has no link
     alive = together.groupBy("node").agg(F.count("*").alias("c"), F.min("least").alias("least")).where("c >= least")
-    met = staged(together.join(alive.select("node"), "node", "left_semi").select("combination", "node")
-                 .repartition("combination").sortWithinPartitions("combination", "node")
-                 .mapInArrow(meet, "src long, dst long").distinct(), "met-sets")
-    near = connected_components(met)
-
-    # cells: whole clusters if small, else pairs of slices of neighbouring sizes
-    firsts = measured.where("_key is not null and node is not null").groupBy("node").agg(
-        F.min("_key").alias("_key"), F.max("n").alias("n"))
-    met_sets = near.join(firsts, "node").withColumn(
-        "band", F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int"))
-    bands = met_sets.groupBy("component", "band").agg(F.count("*").alias("c"), F.sum("n").alias("s"))
-    clusters = bands.groupBy("component").agg(
-        F.when((F.sum("c") <= CELL_ROWS) & (F.sum("s") <= CELL_SHINGLES), 0).otherwise(F.greatest(
-            F.ceil(F.max("c") * 2 / CELL_ROWS), F.ceil(F.max("s") * 2 / CELL_SHINGLES))).cast("int").alias("slices"))
-    placed = met_sets.join(clusters, "component").withColumn(
-        "slice", F.when(F.col("slices") > 0, F.pmod(F.xxhash64("node"), F.col("slices"))).otherwise(0).cast("int"))
-    at = F.struct("band", "slice")
-    others = F.flatten(F.transform(F.sequence(F.col("band") - 1, F.col("band") + 1), lambda b: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.col("slices"), F.lit(1)) - 1),
-        lambda s: F.struct(b.alias("band"), s.alias("slice")))))
-    cell = F.when(F.col("slices") == 0, F.array(F.xxhash64("component"))).otherwise(F.transform(
-        others, lambda o: F.xxhash64("component", F.least(at, o), F.greatest(at, o))))
-    cells = placed.select("_key", cell.alias("cells"))
+    sets = measured.where("_key is not null and node is not null").groupBy("node").agg(
+        F.min("_key").alias("_key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    meeting = staged(together.join(alive.select("node"), "node", "left_semi").select("combination", "node")
+                     .join(sets.drop("_key"), "node"), "meeting-sets")
 
     def load(batches):
         for part, sets in _set_batches(batches, "_text", words):
@@ -250,11 +288,37 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes[tied]), pa.array(nodes[label[tied]])], names=["src", "dst"])
 
-    links = staged(rows.join(cells, "_key").select("_text", "cells") \
-        .mapInArrow(load, "cells array<long>, node long, shingles binary") \
-        .select(F.explode("cells").alias("cell"), "node", "shingles") \
-        .repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, "src long, dst long"), "links")
-    groups = connected_components(links)
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The links among sets that have a hub in common, and with the hub."""
+        slices = pairs.groupBy("hub").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("slices"))
+        place = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
+        guests = pairs.join(slices, "hub").select("node", F.xxhash64("hub", place).alias("cell"))
+        hosts = slices.select(F.col("hub").alias("node"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("at"),
+                              "hub").select("node", F.xxhash64("hub", "at").alias("cell"))
+        cells = guests.unionByName(hosts).groupBy("node").agg(F.collect_set("cell").alias("cells"))
+        wanted = staged(cells.join(sets.select("node", "_key"), "node").select("_key", "cells"), "cells")
+        return staged(rows.join(wanted, "_key").select("_text", "cells")
+                      .mapInArrow(load, "cells array<long>, node long, shingles binary")
+                      .select(F.explode("cells").alias("cell"), "node", "shingles")
+                      .repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, "src long, dst long"), "links")
+
+    hubs = meeting.repartition("combination").sortWithinPartitions("combination", "node") \
+        .mapInArrow(choose, "hub long, node long").groupBy("node").agg(F.min("hub").alias("hub"))
+    links = verified(staged(hubs, "hubs"))
+
+    tied = connected_components(links)
+    grouped = meeting.join(tied, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    shares = grouped.groupBy("combination", "group").agg(F.count("*").alias("c")).groupBy("combination").agg(
+        F.max(F.struct("c", "group")).alias("most"), F.sum("c").alias("c"), F.count("*").alias("groups"))
+    # the largest group of a combination is dealt out, all others meet each part of it
+    minor = F.col("group") != F.col("most.group")
+    parts = F.ceil(F.col("c") / MEETING_ROWS).cast("int")
+    apart = grouped.join(shares.where("groups > 1"), "combination").select(
+        "combination", "node", "n", "sketch", "group", minor.alias("minor"), F.explode(
+            F.when(minor, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), parts).cast("int")))
+        ).alias("at")).withColumn("part", F.xxhash64("combination", "at")).drop("combination", "at")
+    pairs = apart.repartition("part").sortWithinPartitions("part").mapInArrow(compare, "hub long, node long").distinct()
+    groups = connected_components(links.unionByName(verified(staged(pairs, "pairs"))))
     labelled = measured.join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
     smallest = measured.where("_key is not null and node is not null").join(groups, "node", "left").groupBy(
         F.coalesce("component", "node").alias("_group")).agg(F.min("_key").alias("_smallest"))

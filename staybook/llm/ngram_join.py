@@ -22,8 +22,9 @@ them. The others are verified in two rounds:
 1. Of those that meet and could link, each set goes to one other, its hub. Every
    pair that comes together at a hub is verified. This ties large groups of near
    copies together while each set travels once.
-2. Sets that meet, could link and are still in different groups are verified pair
-   by pair.
+2. Sets that meet, could link and are still in different groups form clusters, in
+   which every pair is verified. Large clusters are dealt into slices, and each two
+   slices are a cell.
 
 A link is thus found in the second round unless the first has tied its ends already.
 Copies with equal sets are one set throughout.
@@ -45,7 +46,7 @@ from staybook.operators.graph import connected_components
 
 BAND = 1.6  # each size band ends at this times where it starts
 SKETCH_BITS = 512
-CELL_ROWS = 256  # sets that are verified together with a hub
+CELL_ROWS = 256  # sets that are verified together
 FEW = 32
 MEETING_ROWS = 2048  # sets of one combination that are compared by sketch at once
 FREQUENT = 3  # documents of one batch that make a shingle a candidate for the frequent ones
@@ -89,6 +90,25 @@ def possible_pairs(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, pe
             yield a[a != b], b[a != b]
 
 
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A few pairs that tie the same items together as the given ones do: each item
+    that is not the first of its group, with that first."""
+    items, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = at[:len(a)], at[len(a):]
+    label = np.arange(len(items))
+    while True:
+        low = np.minimum(label[a], label[b])
+        after = label.copy()
+        np.minimum.at(after, label[a], low)
+        np.minimum.at(after, label[b], low)
+        after = after[after]
+        if (after == label).all():
+            break
+        label = after
+    tied = np.flatnonzero(label != np.arange(len(items)))
+    return items[label[tied]], items[tied]
+
+
 def band_ends(longest: int = 1 << 40) -> np.ndarray:
     """Largest set size of each band."""
     ends = [1]
@@ -231,26 +251,34 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
         bits = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint64).reshape(part.num_rows, -1)
         return np.asarray(part["node"]), np.asarray(part["n"]), bits
 
-    def pair_batch(hub, node):
-        pairs = np.unique(np.sort(np.stack([hub, node], 1), axis=1), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["hub", "node"])
+    def tied_sets(parts, asked=False):
+        for part, keys in parts:
+            node, n, bits = arrays(part)
+            minor = np.asarray(part["minor"]) if asked else None
+            firsts, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for a, b in possible_pairs(keys, n, bits, percent, minor):
+                if asked:
+                    group = np.asarray(part["group"])
+                    a, b = a[group[a] != group[b]], b[group[a] != group[b]]
+                first, other = forest(node[a], node[b])
+                firsts.append(first)
+                others.append(other)
+            hub, node = forest(np.concatenate(firsts), np.concatenate(others))
+            yield pa.RecordBatch.from_arrays([pa.array(hub), pa.array(node)], names=["hub", "node"] if not asked else ["src", "dst"])
 
     def choose(batches):
-        for batch in batches:  # sets with one combination need not all meet here
-            node, n, bits = arrays(batch)
-            combination = np.asarray(batch["combination"])
-            new = np.concatenate([[True], combination[1:] != combination[:-1]]) if len(node) else np.zeros(0, bool)
-            new[::CELL_ROWS] = True
-            for a, b in possible_pairs(np.cumsum(new), n, bits, percent):
-                yield pair_batch(node[a], node[b])
+        def pieces():  # sets with one combination need not all meet here
+            for batch in batches:
+                if batch.num_rows:
+                    combination = np.asarray(batch["combination"])
+                    new = np.concatenate([[True], combination[1:] != combination[:-1]])
+                    new[::CELL_ROWS] = True
+                    yield batch, np.cumsum(new)
+
+        yield from tied_sets(pieces())
 
     def compare(batches):
-        for part in whole_keys(batches, "part"):
-            node, n, bits = arrays(part)
-            group, minor = np.asarray(part["group"]), np.asarray(part["minor"])
-            for a, b in possible_pairs(np.asarray(part["part"]), n, bits, percent, minor):
-                apart = group[a] != group[b]
-                yield pair_batch(node[a[apart]], node[b[apart]])
+        yield from tied_sets(((part, np.asarray(part["part"])) for part in whole_keys(batches, "part")), True)
 
     kind = rows.schema["_key"].dataType.simpleString()
     counted = staged(rows.mapInArrow(measure, f"_key {kind}, n long, node long, sketch binary, shingle long, docs long"), "set-sizes")
@@ -288,23 +316,26 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes[tied]), pa.array(nodes[label[tied]])], names=["src", "dst"])
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The links among sets that have a hub in common, and with the hub."""
-        slices = pairs.groupBy("hub").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("slices"))
-        place = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
-        guests = pairs.join(slices, "hub").select("node", F.xxhash64("hub", place).alias("cell"))
-        hosts = slices.select(F.col("hub").alias("node"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("at"),
-                              "hub").select("node", F.xxhash64("hub", "at").alias("cell"))
-        cells = guests.unionByName(hosts).groupBy("node").agg(F.collect_set("cell").alias("cells"))
-        wanted = staged(cells.join(sets.select("node", "_key"), "node").select("_key", "cells"), "cells")
+    def verified(cells: DataFrame) -> DataFrame:
+        """The links among sets (`node`) that are in one `cell`."""
+        wanted = staged(cells.groupBy("node").agg(F.collect_set("cell").alias("cells"))
+                        .join(sets.select("node", "_key"), "node").select("_key", "cells"), "cells")
         return staged(rows.join(wanted, "_key").select("_text", "cells")
                       .mapInArrow(load, "cells array<long>, node long, shingles binary")
                       .select(F.explode("cells").alias("cell"), "node", "shingles")
                       .repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, "src long, dst long"), "links")
 
+    def dealt(groups: DataFrame, group: str) -> DataFrame:
+        """Rows of `group, node` with the `slices` of the group and their own `slice`."""
+        slices = groups.groupBy(group).agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("slices"))
+        return groups.join(slices, group).withColumn("slice", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int"))
+
     hubs = meeting.repartition("combination").sortWithinPartitions("combination", "node") \
         .mapInArrow(choose, "hub long, node long").groupBy("node").agg(F.min("hub").alias("hub"))
-    links = verified(staged(hubs, "hubs"))
+    guests = dealt(staged(hubs, "hubs"), "hub")
+    hosts = guests.select(F.col("hub").alias("node"), "hub", "slice").distinct()
+    links = verified(guests.select("node", "hub", "slice").unionByName(hosts)
+                     .select("node", F.xxhash64("hub", "slice").alias("cell")))
 
     tied = connected_components(links)
     grouped = meeting.join(tied, "node", "left").withColumn("group", F.coalesce("component", "node"))
@@ -317,8 +348,12 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
         "combination", "node", "n", "sketch", "group", minor.alias("minor"), F.explode(
             F.when(minor, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), parts).cast("int")))
         ).alias("at")).withColumn("part", F.xxhash64("combination", "at")).drop("combination", "at")
-    pairs = apart.repartition("part").sortWithinPartitions("part").mapInArrow(compare, "hub long, node long").distinct()
-    groups = connected_components(links.unionByName(verified(staged(pairs, "pairs"))))
+    unclear = connected_components(apart.repartition("part").sortWithinPartitions("part")
+                                   .mapInArrow(compare, "src long, dst long"))
+    clusters = dealt(staged(unclear, "unclear-sets"), "component")
+    each = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda other: F.xxhash64(
+        "component", F.least("slice", other), F.greatest("slice", other)))
+    groups = connected_components(links.unionByName(verified(clusters.select("node", F.explode(each).alias("cell")))))
     labelled = measured.join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
     smallest = measured.where("_key is not null and node is not null").join(groups, "node", "left").groupBy(
         F.coalesce("component", "node").alias("_group")).agg(F.min("_key").alias("_smallest"))

@@ -59,6 +59,30 @@ def test_join_finds_every_link(docs, nothing, size, percent):
     assert ngram_join.similarity_groups(nothing).count() == 0
 
 
+def test_large_groups_are_joined_in_parts(spark, monkeypatch):
+    """Families of near copies, some just below the threshold, with cells so small
+    that every group is dealt into many."""
+    for name, size in (("CELL_ROWS", 5), ("FEW", 3), ("MEETING_ROWS", 8)):
+        monkeypatch.setattr(ngram_join, name, size)
+    rng, rows = random.Random(9), []
+    for family in range(3):
+        base = text(family, 120).split()
+        for _ in range(40):
+            words = list(base)
+            for at in rng.sample(range(120), rng.randrange(5)):
+                words[at] = rng.choice(WORDS)
+            rows.append((len(rows), " ".join(words)))
+    sets = [shingles(t, 4) for _, t in rows]
+    group = list(range(len(rows)))
+    for a, b in itertools.combinations(range(len(rows)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    found = ngram_join.similarity_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
+    assert 3 < len(set(group)) < len(rows)
+
+
 def test_linked_sets_always_share_a_combination():
     rng, ends = np.random.default_rng(3), ngram_join.band_ends()
     for n in [*range(1, 40), 100, 333, 1000]:

@@ -17,7 +17,7 @@ def job_names() -> list[str]:
     return sorted(
         name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if not name.startswith("_") and fn.__module__ == jobs.__name__
-        and list(inspect.signature(fn).parameters) == ["spark", "root"])
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"])
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -30,10 +30,14 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--master", default=None, help="Spark master when run outside a cluster")
+    run.add_argument("--strict", action="store_true", help="fail a load, before anything is written, if any request is bad")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(job_names()))
         return
+    job = getattr(jobs, args.job)
+    if args.strict and "on_error" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} does not load requests, so it has no --strict")
     from pyspark.sql import SparkSession
 
     from staybook.session import configure, local_session
@@ -43,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
         spark = local_session(cores or "*")
     else:
         spark = configure(SparkSession.builder.getOrCreate())
-    df = getattr(jobs, args.job)(spark, args.tables)
+    df = job(spark, args.tables, **({"on_error": "raise"} if args.strict else {}))
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

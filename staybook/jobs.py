@@ -27,9 +27,25 @@ from staybook.operators.conform import distinct_requests
 from staybook.operators.integrity import referential_audit as _referential_audit
 from staybook.operators.pricing import price_payments as _price_payments
 from staybook.operators.pricing import reconcile_payment_dates as _reconcile_payment_dates
-from staybook.plans import approx, changes, checks, guests, hotels, ingest, models, offers, quality, reports, rooms, views
+from staybook.plans import (
+    approx,
+    changes,
+    checks,
+    deposits,
+    guests,
+    hotels,
+    ingest,
+    loads,
+    models,
+    offers,
+    privacy,
+    quality,
+    reports,
+    rooms,
+    views,
+)
 from staybook.plans.typed import typed_payment_requests
-from staybook.sources.tables import load_db, materialise, new_run_dir, write_table
+from staybook.sources.tables import append_rows, load_db, materialise, new_run_dir, write_table
 from staybook.streaming import admission, streams
 
 
@@ -221,35 +237,49 @@ def revenue_by_room_type(spark: SparkSession, root: str) -> DataFrame:
 
 # --- ingest ------------------------------------------------------------------------
 
-def _ingest_job(spark: SparkSession, root: str, kind: str) -> DataFrame:
+def _ingest_job(spark: SparkSession, root: str, batch: str, run, on_error: str) -> DataFrame:
+    """Writes what `run` decides on the incoming table `batch` to a new folder."""
     db = load_db(spark, root)
-    target = new_run_dir(spark, f"ingest-{kind}")
-    if kind == "reservations":
-        result = ingest.ingest_reservations(db["reservation_requests"], db)
-        ingest.write_ingest(result, target, "reservations", "reservation_requests")
-        batch = "reservation_requests"
-    elif kind == "payments":
-        result = ingest.ingest_payments(db["payment_requests"], db)
-        ingest.write_ingest(result, target, "payments", "payment_requests")
-        batch = "payment_requests"
-    else:
-        result = ingest.ingest_guests(db["guest_signups"], db)
-        ingest.write_ingest(result, target, "customers", "guest_signups")
-        batch = "guest_signups"
+    target = new_run_dir(spark, f"ingest-{loads.LOAD[batch]}")
+    ingest.write_ingest(run(db[batch], db, on_error), target, loads.LOAD[batch], batch)
     return spark.read.parquet(os.path.join(target, "decisions", batch))
 
 
-def ingest_reservations(spark: SparkSession, root: str) -> DataFrame:
+def ingest_reservations(spark: SparkSession, root: str, on_error: str = "reject") -> DataFrame:
     """Appends accepted reservations and their log rows to a new target folder."""
-    return _ingest_job(spark, root, "reservations")
+    return _ingest_job(spark, root, "reservation_requests", ingest.ingest_reservations, on_error)
+
+
+def ingest_payments(spark: SparkSession, root: str, on_error: str = "reject") -> DataFrame:
+    return _ingest_job(spark, root, "payment_requests", ingest.ingest_payments, on_error)
+
 
+def ingest_guests(spark: SparkSession, root: str, on_error: str = "reject") -> DataFrame:
+    return _ingest_job(spark, root, "guest_signups", ingest.ingest_guests, on_error)
 
-def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest_job(spark, root, "payments")
 
+def nightly_load(spark: SparkSession, root: str, on_error: str = "reject") -> DataFrame:
+    """Loads sign-ups, bookings and payments together. Once all three are decided,
+    appends the accepted rows, log rows and quarantine to a new target folder."""
+    results = loads.nightly_load(load_db(spark, root), on_error)
+    target = new_run_dir(spark, "nightly-load")
+    for batch, result in results.items():
+        ingest.write_ingest(result, target, loads.LOAD[batch], batch)
+    return loads.load_decisions(results)
 
-def ingest_guests(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest_job(spark, root, "customers")
+
+def fill_cancelled_rooms(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests the booking requests, then books refused ones into rooms that
+    cancellations left free. Appends both kinds of bookings and their log rows to
+    a new target folder."""
+    db = load_db(spark, root)
+    target = new_run_dir(spark, "fill-cancelled-rooms")
+    result = ingest.ingest_reservations(db["reservation_requests"], db)
+    filled = loads.fill_cancelled_rooms(db["reservation_requests"], result, db)
+    for rows, log in ((result.rows, result.log), (filled.rows, filled.log)):
+        append_rows(rows, target, "reservations")
+        append_rows(log, target, "audit_log")
+    return filled.decisions
 
 
 # --- guests, rooms and quality -------------------------------------------------------
@@ -336,6 +366,24 @@ def revenue_per_available_room(spark: SparkSession, root: str) -> DataFrame:
     return hotels.revenue_per_available_room(load_db(spark, root))
 
 
+def booking_pace_by_hotel(spark: SparkSession, root: str) -> DataFrame:
+    return hotels.booking_pace_by_hotel(load_db(spark, root))
+
+
+def earned_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return deposits.earned_revenue_by_month(load_db(spark, root))
+
+
+def erase_inactive_guests(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the customers and the reviews without the personal data of inactive
+    guests to a new folder and returns the customers."""
+    result = privacy.erase_inactive_guests(load_db(spark, root))
+    target = new_run_dir(spark, "erased-guests")
+    write_table(result.customers.drop("erased"), target, "customers")
+    write_table(result.reviews, target, "reviews")
+    return result.customers
+
+
 def refunds_due(spark: SparkSession, root: str) -> DataFrame:
     return hotels.refunds_due(load_db(spark, root))
 
@@ -395,6 +443,14 @@ def payment_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return models.payment_anomaly_scores(load_db(spark, root))
 
 
+def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.cancellation_risk_model(load_db(spark, root))
+
+
+def guest_return_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.guest_return_model(load_db(spark, root))
+
+
 # --- streams, run until the input is used up -------------------------------------------
 
 def _run_stream(spark: SparkSession, root: str, label: str, start) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staybook.operators.conform import column_list
-from staybook.sources.catalog import REFERENCES, TABLES, Reference, references_to
+from staybook.sources.catalog import REFERENCES, TABLES, references_to
 
 
 def parent_keys(db: Mapping[str, DataFrame], parent: str) -> DataFrame:
@@ -121,28 +121,30 @@ def check_foreign_keys(df: DataFrame, refs: list[tuple[str, str]],
     return flagged.select(key, F.explode(broken).alias("broken_key"))
 
 
-def count_orphans(db: Mapping[str, DataFrame], ref: Reference) -> DataFrame:
-    """One row `child_table, child_column, orphans` for a stored reference.
-
-    The child column is first counted per value (a partial aggregate), so the
-    anti-join to the parent sees each value once.
-    """
-    values = db[ref.child].where(F.col(ref.column).isNotNull()) \
-        .groupBy(ref.column).agg(F.count("*").alias("_rows"))
-    keys = parent_keys(db, ref.parent)
-    missing = values.join(keys, values[ref.column] == keys[ref.parent_key], "left_anti")
-    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphans")) \
-        .select(F.lit(ref.child).alias("child_table"), F.lit(ref.column).alias("child_column"),
-                "orphans")
-
-
 def referential_audit(db: Mapping[str, DataFrame]) -> DataFrame:
-    """Orphan counts for all nine references between stored tables."""
-    out = None
-    for ref in REFERENCES:
-        part = count_orphans(db, ref)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """`child_table, child_column, orphans` for every reference between stored
+    tables: how many rows name a parent that is not stored.
+
+    Each table is read once as a child and once as a parent. The values of all
+    references are counted first (a partial aggregate), so a value that many rows
+    share meets its parent once."""
+    values = keys = None
+    for child in dict.fromkeys(r.child for r in REFERENCES):
+        own = F.array(*[F.struct(F.lit(i).alias("_ref"), F.lit(r.parent).alias("_parent"),
+                                 F.col(r.column).cast("bigint").alias("_key"))
+                        for i, r in enumerate(REFERENCES) if r.child == child])
+        part = db[child].select(F.inline(own))
+        values = part if values is None else values.unionByName(part)
+    for parent in dict.fromkeys(r.parent for r in REFERENCES):
+        part = db[parent].select(F.lit(parent).alias("_parent"), F.col(TABLES[parent].key).cast("bigint").alias("_key"))
+        keys = part if keys is None else keys.unionByName(part)
+    missing = values.where("_key is not null").groupBy("_ref", "_parent", "_key").agg(F.count("*").alias("_rows")) \
+        .join(keys, ["_parent", "_key"], "left_anti")
+    # one sum for each reference, so that those without orphans have a row too
+    sums = [F.struct(F.lit(r.child).alias("child_table"), F.lit(r.column).alias("child_column"),
+                     F.coalesce(F.sum(F.when(F.col("_ref") == i, F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphans"))
+            for i, r in enumerate(REFERENCES)]
+    return missing.agg(F.array(*sums).alias("_sums")).select(F.inline("_sums"))
 
 
 def referencing_keys(db: Mapping[str, DataFrame], parent: str) -> DataFrame:

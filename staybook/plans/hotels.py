@@ -7,8 +7,9 @@ it plays no part. Cancelled bookings occupy and earn nothing.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staybook.functions.columns import epoch_seconds
@@ -158,3 +159,61 @@ FROM (
   LEFT JOIN cancellations c ON c.reservation_id = p.reservation_id)
 WHERE withdrawn OR payment_id > first
 """
+
+
+def _month_number(day: Column | str) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
+def booking_pace_by_hotel(db: Mapping[str, DataFrame], records_end: date = date(2025, 11, 1),
+                          ahead: int = 12) -> DataFrame:
+    """Room-nights on the books for each hotel and month, as seen at the start of
+    that month and of each of the `ahead` months before, beside those of the year
+    before. A booking counts from when it was made until it is cancelled. Views
+    from after `records_end` are left out.
+
+    A stay gives one row for each month it touches, not for each night. The views
+    that count it are a stretch of months, added up before anything is shuffled."""
+    first, end = F.to_date("checkin_date"), F.to_date("checkout_date")
+    months = F.sequence(F.trunc("_first", "month"), F.trunc(F.date_sub("_end", 1), "month"), F.expr("interval 1 month"))
+    stays = db["reservations"].select("reservation_id", "room_id", "reservation_date", first.alias("_first"), end.alias("_end")) \
+        .where("_end > _first").withColumn("stay_month", F.explode(months)) \
+        .withColumn("_nights", F.datediff(F.least("_end", F.add_months("stay_month", 1)), F.greatest("_first", "stay_month")))
+    # months ahead at which the booking was already made, and those at which it was already cancelled
+    made, gone = (_month_number("stay_month") - _month_number(c) - 1 for c in ("reservation_date", "cancelled_at"))
+    seen = stays.join(db["cancellations"], "reservation_id", "left").join(db["hotel_rooms"], "room_id") \
+        .withColumn("_from", F.greatest(F.coalesce(gone, F.lit(-1)) + 1, F.lit(0))) \
+        .withColumn("_to", F.least(made, F.lit(ahead))).where("_from <= _to") \
+        .withColumn("months_ahead", F.explode(F.sequence("_from", "_to"))) \
+        .groupBy("hotel_id", "stay_month", "months_ahead").agg(F.sum("_nights").alias("_sum"))
+    views = _every(_hotels_with_rooms(db), "stay_month", stays, F.expr("interval 1 month")) \
+        .withColumn("months_ahead", F.explode(F.sequence(F.lit(0), F.lit(ahead)))) \
+        .where(F.add_months("stay_month", -F.col("months_ahead")) <= F.lit(records_end))
+    nights = F.coalesce("_sum", F.lit(0)).cast("bigint")
+    year_before = F.lag(nights, 12).over(Window.partitionBy("hotel_id", "months_ahead").orderBy("stay_month"))
+    return views.join(seen, ["hotel_id", "stay_month", "months_ahead"], "left").select(
+        "hotel_id", "hotel_name", "stay_month", "months_ahead", nights.alias("room_nights"),
+        year_before.alias("room_nights_last_year"))
+
+
+BOOKING_PACE_BY_HOTEL_SQL = """
+WITH n AS (
+  SELECT room_id, reservation_id, reservation_date, date_trunc('month', night) AS month, COUNT(*) AS nights
+  FROM (SELECT *, unnest(generate_series(CAST(checkin_date AS DATE), CAST(checkout_date AS DATE) - 1, INTERVAL 1 DAY)) AS night
+        FROM reservations WHERE CAST(checkout_date AS DATE) > CAST(checkin_date AS DATE))
+  GROUP BY ALL),
+m AS (SELECT unnest(generate_series(MIN(month), MAX(month), INTERVAL 1 MONTH)) AS month FROM n),
+v AS (
+  SELECT hotel_id, hotel_name, month, CAST(k AS INTEGER) AS ahead, month - to_months(CAST(k AS INTEGER)) AS seen
+  FROM (SELECT DISTINCT hotel_id, hotel_name FROM hotels JOIN hotel_rooms USING (hotel_id)) CROSS JOIN m CROSS JOIN range(13) r(k)),
+b AS (SELECT hotel_id, month, nights, reservation_date, cancelled_at
+      FROM n JOIN hotel_rooms USING (room_id) LEFT JOIN cancellations USING (reservation_id)),
+p AS (
+  SELECT v.hotel_id, v.hotel_name, v.month, v.ahead, CAST(COALESCE(SUM(nights), 0) AS BIGINT) AS nights
+  FROM v LEFT JOIN b ON b.hotel_id = v.hotel_id AND b.month = v.month AND b.reservation_date < v.seen
+    AND NOT COALESCE(b.cancelled_at < v.seen, FALSE)
+  WHERE v.seen <= DATE '2025-11-01' GROUP BY ALL)
+SELECT p.hotel_id, p.hotel_name, CAST(p.month AS DATE) AS stay_month, p.ahead AS months_ahead, p.nights AS room_nights,
+  y.nights AS room_nights_last_year
+FROM p LEFT JOIN p y ON y.hotel_id = p.hotel_id AND y.ahead = p.ahead AND y.month = p.month - INTERVAL 1 YEAR
+"""

@@ -1,5 +1,5 @@
 """Models on the booking data: rating from review text, guest segments,
-nightly demand and payment anomalies.
+nightly demand, payment anomalies, cancellations and returning guests.
 
 Everything here is Spark ML or DataFrame work, so training and scoring are
 distributed like the rest of the jobs.
@@ -8,15 +8,17 @@ distributed like the rest of the jobs.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staybook.functions.columns import epoch_seconds
+from staybook.functions.columns import epoch_seconds, ntz_literal
 from staybook.operators.intervals import occupied_dates
 from staybook.plans.guests import fold_labels
 from staybook.sources.tables import materialise
@@ -180,3 +182,50 @@ def payment_anomaly_scores(db: Mapping[str, DataFrame]) -> DataFrame:
                          F.coalesce(z, F.lit(0.0)).alias("amount_z"),
                          not_booker.alias("payer_is_not_booker"), rare.alias("rare_method"),
                          repeat.alias("repeat_payment"), score.cast("double").alias("score"))
+
+
+# --- chances: cancelled bookings and returning guests ---------------------------------------
+
+def _chance(train: DataFrame, rows: DataFrame, features: list[str]) -> tuple[DataFrame, Column]:
+    """`rows` scored by a logistic regression of `label` on `features`, and the
+    column with the chance that the label is 1."""
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"),
+                            LogisticRegression(maxIter=25, regParam=1e-4)])
+    staged = materialise(train.select("label", *features), "chance-training")
+    return pipe.fit(staged).transform(rows), F.get(vector_to_array("probability"), F.lit(1))
+
+
+def cancellation_risk_model(db: Mapping[str, DataFrame], holdout_every: int = 5) -> DataFrame:
+    """`reservation_id, risk`: the chance that a booking is withdrawn before its
+    check-in, for bookings whose id is a multiple of `holdout_every`. It is learnt
+    from all others by how far ahead they were booked and for how many nights."""
+    days = F.greatest((epoch_seconds("checkin_date") - epoch_seconds("reservation_date")) / 86400, F.lit(0.0))
+    bookings = db["reservations"].select(
+        "reservation_id", "checkin_date", days.alias("lead_days"), F.log1p(days).alias("lead_log"),
+        F.col("number_of_stay").cast("double").alias("nights")).na.fill(0.0)
+    held = F.col("reservation_id") % holdout_every == 0
+    withdrawn = F.coalesce(F.col("cancelled_at") < F.col("checkin_date"), F.lit(False))
+    train = bookings.where(~held).join(db["cancellations"], "reservation_id", "left") \
+        .withColumn("label", withdrawn.cast("double"))
+    scored, risk = _chance(train, bookings.where(held), ["lead_days", "lead_log", "nights"])
+    return scored.select("reservation_id", risk.alias("risk"))
+
+
+def _habits(reservations: DataFrame, at: Column) -> DataFrame:
+    """How often and how lately each guest had booked before `at`."""
+    days = (epoch_seconds(at) - epoch_seconds("reservation_date")) / 86400
+    return reservations.where(F.col("reservation_date") < at).groupBy("customer_id").agg(
+        F.log1p(F.count("*")).alias("bookings"), F.log1p(F.count_if(days <= 365)).alias("lately"),
+        F.log1p(F.min(days)).alias("idle"))
+
+
+def guest_return_model(db: Mapping[str, DataFrame], at: datetime = datetime(2024, 11, 1)) -> DataFrame:
+    """`customer_id, return_chance`: the chance at the time `at` that a guest who has
+    booked before books again within a year. It is learnt from the year before
+    `at`, by the habits that guests had at its start; later bookings play no part."""
+    past = db["reservations"].select("customer_id", "reservation_date").where(F.col("reservation_date") < ntz_literal(at))
+    start = ntz_literal(at.replace(year=at.year - 1))
+    returned = past.where(F.col("reservation_date") >= start).select("customer_id").distinct().withColumn("label", F.lit(1.0))
+    train = _habits(past, start).join(returned, "customer_id", "left").na.fill(0.0, ["label"])
+    scored, chance = _chance(train, _habits(past, ntz_literal(at)), ["bookings", "lately", "idle"])
+    return scored.select("customer_id", chance.alias("return_chance"))

@@ -4,7 +4,8 @@ Each source's share of the mix follows its weight, but no source is repeated
 more than a given number of epochs. What a clamped source cannot take is dealt
 again to the others by weight, until no source is above its limit. Whole
 repetitions take every row; the last, partial one takes rows in a seeded order
-until the source's target is met, the last of them in part.
+until the source's target is met, the last of them in part. The mixed texts
+themselves are never cut.
 """
 
 from __future__ import annotations
@@ -82,17 +83,12 @@ def mixed(rows: DataFrame, key: str, share: float = 1.5, weights: tuple[float, .
     return sample_mix(rows, water_fill(sources, share * total, epochs), key, source)
 
 
-def repeated_texts(rows: DataFrame, text: str = "text") -> DataFrame:
-    """The mix itself: each row once for every whole time it is taken, and once
-    more with its first words where the rest is a part of it. Rows without
-    words are kept once."""
-    size, taken = F.col("size"), F.col("taken")
-    times = F.when(size > 0, F.ceil(taken / size)).otherwise(1).cast("int")
-    part = F.when(size > 0, taken % F.greatest(size, F.lit(1))).otherwise(0)
-    words = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(WORD), 0), 1, part.cast("int")), " ")
-    copies = rows.where(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
-    return copies.withColumn(text, F.when((F.col("_copy") == times) & (part > 0), words)
-                             .otherwise(F.col(text))).drop("_copy")
+def repeated_texts(rows: DataFrame) -> DataFrame:
+    """The mix itself: each row once for every time it is taken. Texts stay whole,
+    so a row that is taken in part comes once more if that is half of it or more.
+    Rows without words are kept once."""
+    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), times))).drop("_copy")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,9 @@ Iterative quantisation learns a rotation after which the signs of a vector's
 components are a balanced binary code that keeps angles. Each Hamming table
 indexes some of the code's bits. Vectors that agree on them meet in a bucket
 and are compared there by their cosine in double precision. Equal vectors are
-compared once. The number of tables follows from how likely two vectors at the
-threshold are to agree on a table's bits, so that about 99% of such pairs meet.
+compared once. How well the codes of two vectors at the threshold agree is
+measured on the vectors themselves, and there are as many tables as it takes for
+99% of such pairs to meet.
 """
 
 from __future__ import annotations
@@ -46,13 +47,40 @@ def learn_codes(sample: np.ndarray, seed: int = 5, rounds: int = 30) -> tuple[np
     return mean, np.concatenate(parts, 1)
 
 
-def hamming_tables(count: int, cosine: float, seed: int = 5) -> np.ndarray:
-    """The bits of each table, as masks: about as many bits as make a bucket
-    hold a dozen of `count` vectors."""
-    bits = min(32, max(8, round(math.log2(max(count, 2))) - 3))
-    agree = (1 - math.acos(cosine) / math.pi) ** bits
+def agreeing_bits(sample: np.ndarray, mean: np.ndarray, projection: np.ndarray, cosine: float, seed: int = 5) -> np.ndarray:
+    """How many bits the codes of pairs at exactly `cosine` have in common: each
+    vector of the sample and a copy turned towards the difference of two others."""
     rng = np.random.default_rng(seed)
-    picks = [rng.permutation(BITS)[:bits] for _ in range(math.ceil(math.log(0.01) / math.log(1 - agree)))]
+    unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    away = unit[rng.permutation(len(unit))] - unit[rng.permutation(len(unit))]
+    away -= (away * unit).sum(1, keepdims=True) * unit
+    length = np.linalg.norm(away, axis=1, keepdims=True)
+    turned = cosine * unit + math.sqrt(1 - cosine ** 2) * away / np.where(length > 0, length, 1)
+    same = ((unit - mean) @ projection >= 0) == ((turned - mean) @ projection >= 0)
+    return same[length[:, 0] > 1e-9].sum(1)
+
+
+def hamming_tables(count: int, agreeing: np.ndarray, missed: float = 0.01, seed: int = 5) -> np.ndarray:
+    """The bits of each table, as masks. More bits make smaller buckets but take
+    more tables for the pairs to meet; the number with the least work is taken.
+    `agreeing` has the common bits of some pairs that should meet."""
+    common, pairs = np.unique(agreeing if len(agreeing) else [BITS], return_counts=True)
+    pairs = pairs / pairs.sum()
+    best = None
+    for bits in range(4, 33):
+        # chance that all of a table's bits are among the common ones
+        meet = np.array([math.comb(int(c), bits) / math.comb(BITS, bits) for c in common])
+        if pairs @ (meet == 0) > missed / 2:
+            break
+        tables = 1
+        while pairs @ (1 - meet) ** tables > missed:
+            tables += 1 + tables // 50
+        work = tables * (16 + count / 2 ** bits)
+        if best is None or work < best[0]:
+            best = work, bits, tables
+    _, bits, tables = best
+    rng = np.random.default_rng(seed)
+    picks = [rng.permutation(BITS)[:bits] for _ in range(tables)]
     return np.array([sum(1 << int(b) for b in p) for p in picks], np.uint64)
 
 
@@ -72,7 +100,7 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     single = staged(good.join(once, ["node", "id"]).dropDuplicates(["node"]), "distinct-vectors")
     fitted = matrix(single.orderBy("node").limit(sample).select("vector").toArrow()["vector"])
     mean, projection = learn_codes(fitted)
-    masks = hamming_tables(distinct, cosine)
+    masks = hamming_tables(distinct, agreeing_bits(fitted, mean, projection, cosine))
 
     def index(batches):
         for batch in batches:

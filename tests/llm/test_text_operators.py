@@ -6,10 +6,12 @@ All texts, credentials and chat turns here are made up for the tests.
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
 import struct
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -117,6 +119,13 @@ def test_passages_are_found_and_clean_texts_left_alone(docs, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_texts_that_share_an_id_are_compared(spark):
+    shared = text(2, 60)
+    rows = [(1, f"{text(3, 40)} {shared}"), (1, text(4, 80)), (1, f"{shared} {text(5, 40)}"), (None, shared), (2, text(6, 80))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["same_as"]) for r in found] == [(1, 1)] * 2
+
+
 def test_secrets_are_scanned_once_and_joined_to_every_row(docs, nothing):
     ledger = secrets.scan_blobs(docs)
     assert secrets.scan_blobs(docs, ledger=ledger).count() == 0
@@ -162,8 +171,10 @@ def test_mix_meets_targets(docs, nothing):
         own = [r for r in rows if r["source"] == source]
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 1
     assert sorted(rows) == sorted(mixing.mixed(sized, "doc_id").collect())
-    words = sum(len((r["text"] or "").split()) for r in mixing.repeated_texts(mixing.mixed(sized, "doc_id")).collect())
-    assert words == sum(r["taken"] for r in rows)
+    mix = Counter(r["doc_id"] for r in mixing.repeated_texts(mixing.mixed(sized, "doc_id")).collect())
+    assert mix == Counter({r["doc_id"]: math.floor(r["taken"] / r["size"] + 0.5) if r["size"] else 1 for r in rows})
+    texts = {r["text"] for r in mixing.repeated_texts(mixing.mixed(sized, "doc_id")).collect()}
+    assert texts <= {r["text"] for r in rows}
     assert mixing.mixed(nothing.withColumn("size", mixing.word_count(nothing["text"])), "doc_id").count() == 0
 
 
@@ -220,6 +231,23 @@ def test_scores_prefer_the_corpus(spark, docs, nothing):
     assert scoring.score(nothing, counts, model).count() == 0
 
 
+def test_counts_of_all_words_are_used(spark, docs, monkeypatch):
+    """Scores are the same however few counts every task has, and the counts are right."""
+    counts = scoring.word_counts(docs)
+    model = scoring.fit(counts)
+    tests = docs.select("doc_id", "text")
+    many = {r["doc_id"]: r for r in scoring.score(tests, counts, model).collect()}
+    monkeypatch.setattr(scoring, "COMMON", 3)
+    few = {r["doc_id"]: r for r in scoring.score(tests, counts, model).collect()}
+    texts = {r["doc_id"]: re.findall(r"[^\x20\x09-\x0D]+", (r["text"] or "").lower()) for r in tests.collect()}
+    seen = Counter(w for words in texts.values() for w in words)
+    for i, words in texts.items():
+        logs = sum(math.log10(seen[w] + 1) for w in words) + math.log10(len(texts) + 1)
+        for r in (many[i], few[i]):
+            assert (r["n_tokens"], r["n_known"]) == (len(words) + 1, len(words) + 1)
+            assert r["log_counts"] == pytest.approx(logs) and r["score"] == pytest.approx(many[i]["score"])
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(1)
@@ -241,6 +269,19 @@ def test_vector_duplicates(vectors):
     assert vector_duplicates.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 32)) / np.sqrt(32)
+    x[1500:] = x[:1500] + rng.normal(size=(1500, 32)) / np.sqrt(32) * 0.55
+    x = x * np.sqrt(0.3) / np.linalg.norm(x, axis=1, keepdims=True)
+    x[:, 0] += np.sqrt(0.7)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum() - len(x)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vector_duplicates.near_duplicates(table).agg({"n_links": "sum"}).first()[0]
+    assert links > 2000 and 0.95 * links <= found <= links
+
+
 def test_neighbours_reach_their_recall(vectors):
     x, table = vectors
     found: dict[int, list] = {}

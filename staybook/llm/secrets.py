@@ -141,7 +141,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     ledger = staged(scan_blobs(docs), "ledger")
     rows = findings_by_row(docs.select("doc_id", "text"), ledger)
     base = F.filter("findings", lambda s: s["kind"] < len(BASE_RULES))
-    counts = [F.size(F.filter("findings", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{r.kind}")
+    kinds = F.transform("findings", lambda s: s["kind"])
+    counts = [(F.size("findings") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{r.kind}")
               for i, r in enumerate(BASE_RULES)]
     return rows.select("doc_id", *counts, F.sha2(_joined(base, RULES), 256).alias("base_sha256"),
                        _joined(F.col("findings"), RULES).alias("spans"))

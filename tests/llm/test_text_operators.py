@@ -126,6 +126,15 @@ def test_texts_that_share_an_id_are_compared(spark):
     assert [(r["doc_id"], r["same_as"]) for r in found] == [(1, 1)] * 2
 
 
+def test_secrets_are_counted_by_kind_wherever_they_stand(spark, scratch):
+    """The credentials are made up for the test."""
+    access, digits = "AKIA" + "Q7" * 9, "0123456789abcdef" * 2
+    texts = [f"{access} {digits} token = abcdef", f"{digits}, {digits}", f"secret: abcdefg secret: abcdefg {access}", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = secrets.document_secrets(spark, scratch).select("doc_id", "n_assign", "n_access", "n_hex").collect()
+    assert sorted(map(tuple, rows)) == [(0, 1, 1, 1), (1, 0, 0, 2), (2, 2, 1, 0), (3, 0, 0, 0)]
+
+
 def test_secrets_are_scanned_once_and_joined_to_every_row(docs, nothing):
     ledger = secrets.scan_blobs(docs)
     assert secrets.scan_blobs(docs, ledger=ledger).count() == 0

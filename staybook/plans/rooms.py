@@ -1,8 +1,7 @@
 """Room analytics: occupancy, free periods, double bookings and stay lengths.
 
-Occupancy expands each stay into the calendar dates it occupies, which grows
-with the number of nights booked, not with the square of anything. Free
-periods merge each room's busy time with `islands`; double bookings pair
+Occupancy turns each stay into the months it occupies, with a bit for each night,
+so a room's month is one row however many stays and nights it has. Free periods merge each room's busy time with `islands`; double bookings pair
 stays through the week-bucket interval join, so a busy room is never
 paired with itself as a whole.
 """
@@ -15,16 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staybook.functions.columns import duckdb_folded, ntz_literal, stays_conflict
-from staybook.operators.intervals import islands, occupied_dates, overlapping_pairs
+from staybook.operators.intervals import islands, occupied_dates, occupied_months, overlapping_pairs
 from staybook.plans.guests import fold_labels
 
 
 def room_occupancy_by_month(db: Mapping[str, DataFrame]) -> DataFrame:
-    nights = occupied_dates(db["reservations"].select("room_id", "checkin_date", "checkout_date")) \
-        .select("room_id", "stay_date").distinct()
-    month = F.to_date(F.date_trunc("month", "stay_date"))
-    return nights.groupBy("room_id", month.alias("month")).agg(
-        F.count("*").cast("int").alias("occupied_nights")) \
+    return occupied_months(db["reservations"].select("room_id", "checkin_date", "checkout_date")) \
+        .groupBy("room_id", "month").agg(F.bit_count(F.bit_or("nights")).alias("occupied_nights")) \
         .withColumn("occupancy", (F.col("occupied_nights") / F.dayofmonth(F.last_day("month")))
                     .cast("double"))
 

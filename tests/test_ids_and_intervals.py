@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from staybook.operators.graph import connected_components
 from staybook.operators.ids import assign_ids, rank_by
-from staybook.operators.intervals import islands, overlapping_pairs
+from staybook.operators.intervals import islands, occupied_dates, occupied_months, overlapping_pairs
 
 
 def test_ids_continue_the_stored_sequence_in_seq_order(spark):
@@ -132,3 +132,17 @@ def test_long_chain_converges(spark):
     edges = [(i, i + 1) for i in range(200)]
     got = connected_components(spark.createDataFrame(edges, "src long, dst long"))
     assert {r["component"] for r in got.collect()} == {0}
+
+
+def test_months_hold_every_occupied_date_in_few_rows(spark):
+    """Stays within a month, over its end, over years, and empty and inverted ones."""
+    rows = spark.sql("""SELECT id, timestamp_ntz(a) AS checkin_date, timestamp_ntz(b) AS checkout_date FROM VALUES
+        (1, '2024-02-27 15:00:00', '2024-03-02 11:00:00'), (2, '2024-01-01 00:00:00', '2024-02-01 00:00:00'),
+        (3, '2023-12-31 23:59:59', '2026-01-01 00:00:00'), (4, '2024-05-05 01:00:00', '2024-05-05 09:00:00'),
+        (5, '2024-05-05 01:00:00', '2024-05-04 09:00:00'), (6, '2024-05-31 01:00:00', '2024-06-01 00:00:00') AS t(id, a, b)""")
+    months = occupied_months(rows)
+    days = months.selectExpr("id", "month", "explode(filter(sequence(0, 62), d -> getbit(nights, d) = 1)) AS d") \
+        .selectExpr("id", "date_add(month, d) AS stay_date")
+    expected = occupied_dates(rows).select("id", "stay_date")
+    assert sorted(days.collect()) == sorted(expected.collect())
+    assert sorted(r[0] for r in months.select("id").collect()) == [1, 1, 2, *[3] * 25, 6]

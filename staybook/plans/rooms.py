@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staybook.functions.columns import duckdb_folded, ntz_literal, stays_conflict
-from staybook.operators.intervals import islands, occupied_dates, occupied_months, overlapping_pairs
+from staybook.operators.intervals import islands, occupied_months, overlapping_pairs
 from staybook.plans.guests import fold_labels
 
 
@@ -38,12 +38,15 @@ FROM d GROUP BY 1, 2
 
 
 def daily_occupancy_by_location(db: Mapping[str, DataFrame]) -> DataFrame:
-    nights = occupied_dates(db["reservations"].select(
+    busy = occupied_months(db["reservations"].select(
         "room_id", "reservation_location", "checkin_date", "checkout_date")) \
-        .select("stay_date", "reservation_location", "room_id").distinct()
-    labelled = fold_labels(nights, "reservation_location", "location")
-    return labelled.select("stay_date", "location", "room_id").distinct() \
-        .groupBy("stay_date", "location").agg(F.count("*").cast("bigint").alias("rooms_occupied"))
+        .groupBy("reservation_location", "room_id", "month").agg(F.bit_or("nights").alias("nights"))
+    rooms = fold_labels(busy, "reservation_location", "location") \
+        .groupBy("location", "room_id", "month").agg(F.bit_or("nights").alias("nights"))
+    days = F.filter(F.sequence(F.lit(0), F.lit(30)), lambda day: F.getbit("nights", day) == 1)
+    return rooms.select("location", "month", F.explode(days).alias("_day")) \
+        .groupBy(F.date_add("month", F.col("_day")).alias("stay_date"), "location") \
+        .agg(F.count("*").cast("bigint").alias("rooms_occupied"))
 
 
 DAILY_OCCUPANCY_BY_LOCATION_SQL = f"""

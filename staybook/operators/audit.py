@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staybook.functions.columns import LOG_MSG, log_details, ntz_literal
 from staybook.operators.ids import largest_id, rank_by
 
 LOG_PATTERN = r"^Room Reserved - Reservation ID: ([0-9]+), Room ID: ([0-9]+)\z"
+IDS_PER_TASK = 250_000  # hardly any two rows share an id, so a task holds about as many as it gets
 
 
 def run_time(now: datetime | None = None) -> datetime:
@@ -59,23 +60,26 @@ def audit_log_gaps(audit_log: DataFrame, reservations: DataFrame) -> DataFrame:
     """`reservation_id, problem`: missing, repeated, unknown, room mismatch and
     unparsed log entries."""
     logs = parsed_log(audit_log)
-    named = logs.where("_parsed").groupBy("_rid", "_room").agg(F.count("*").alias("_n"))
-    res = reservations.select(F.col("reservation_id").alias("_rid"), "room_id")
-    per_id = named.groupBy("_rid").agg(F.sum("_n").alias("_n"))
-
-    missing = res.join(per_id, "_rid", "left_anti").select(
-        F.col("_rid").alias("reservation_id"), F.lit("missing").alias("problem"))
-    repeated = per_id.where("_n >= 2").select(
-        F.col("_rid").alias("reservation_id"), F.lit("repeated").alias("problem"))
-    unknown = per_id.join(res, "_rid", "left_anti").select(
-        F.col("_rid").alias("reservation_id"), F.lit("unknown").alias("problem"))
-    mismatch = named.join(res, "_rid").where(~F.col("_room").eqNullSafe(F.col("room_id"))) \
-        .select(F.col("_rid").alias("reservation_id")).distinct() \
-        .select("reservation_id", F.lit("room mismatch").alias("problem"))
+    stored, named = F.col("_stored"), F.col("_named")
+    tasks = (audit_log.count() + reservations.count()) // IDS_PER_TASK + 1
+    # entries and reservations of one id meet in one row; with both, more than one room is a mismatch
+    ids = logs.where("_parsed").select("_rid", "_room", F.lit(0).alias("_stored")).unionByName(
+        reservations.select(F.col("reservation_id").alias("_rid"), F.col("room_id").alias("_room"), F.lit(1).alias("_stored"))) \
+        .repartition(tasks, "_rid").groupBy(F.col("_rid").alias("reservation_id")).agg(
+            F.sum("_stored").alias("_stored"), (F.count("*") - F.sum("_stored")).alias("_named"),
+            F.min("_room").alias("_low"), F.max("_room").alias("_high"), F.count("_room").alias("_rooms"))
+    rooms_differ = (F.col("_low") != F.col("_high")) | F.col("_rooms").between(1, stored + named - 1)
+
+    def problem(name: str, found: Column) -> Column:
+        return F.when(found, F.array(F.lit(name))).otherwise(F.array().cast("array<string>"))
+
+    problems = F.concat(
+        F.when(named == 0, F.array_repeat(F.lit("missing"), stored.cast("int"))).otherwise(F.array().cast("array<string>")),
+        problem("repeated", named >= 2), problem("unknown", stored == 0),
+        problem("room mismatch", (stored > 0) & (named > 0) & rooms_differ))
     unparsed = logs.where(~F.col("_parsed")).select(
         F.lit(None).cast("bigint").alias("reservation_id"), F.lit("unparsed").alias("problem"))
-    return missing.unionByName(repeated).unionByName(unknown).unionByName(mismatch) \
-        .unionByName(unparsed)
+    return ids.select("reservation_id", F.explode(problems).alias("problem")).unionByName(unparsed)
 
 
 AUDIT_LOG_GAPS_SQL = """

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staybook.operators import audit
 from staybook.operators.graph import connected_components
 from staybook.operators.ids import assign_ids, rank_by
 from staybook.operators.intervals import islands, occupied_dates, occupied_months, overlapping_pairs
@@ -136,7 +137,7 @@ def test_long_chain_converges(spark):
 
 def test_months_hold_every_occupied_date_in_few_rows(spark):
     """Stays within a month, over its end, over years, and empty and inverted ones."""
-    rows = spark.sql("""SELECT id, timestamp_ntz(a) AS checkin_date, timestamp_ntz(b) AS checkout_date FROM VALUES
+    rows = spark.sql("""SELECT id, CAST(a AS TIMESTAMP_NTZ) AS checkin_date, CAST(b AS TIMESTAMP_NTZ) AS checkout_date FROM VALUES
         (1, '2024-02-27 15:00:00', '2024-03-02 11:00:00'), (2, '2024-01-01 00:00:00', '2024-02-01 00:00:00'),
         (3, '2023-12-31 23:59:59', '2026-01-01 00:00:00'), (4, '2024-05-05 01:00:00', '2024-05-05 09:00:00'),
         (5, '2024-05-05 01:00:00', '2024-05-04 09:00:00'), (6, '2024-05-31 01:00:00', '2024-06-01 00:00:00') AS t(id, a, b)""")
@@ -146,3 +147,14 @@ def test_months_hold_every_occupied_date_in_few_rows(spark):
     expected = occupied_dates(rows).select("id", "stay_date")
     assert sorted(days.collect()) == sorted(expected.collect())
     assert sorted(r[0] for r in months.select("id").collect()) == [1, 1, 2, *[3] * 25, 6]
+
+
+def test_log_gaps_are_found_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(audit, "IDS_PER_TASK", 2)
+    entries = [(1, 5), (2, 5), (2, 5), (3, 6), (3, 7), (9, 5)]
+    logs = [(i, f"Room Reserved - Reservation ID: {r}, Room ID: {room}") for i, (r, room) in enumerate(entries)]
+    log = spark.createDataFrame([*logs, (7, "Room Reserved"), (8, None)], "log_id long, log_details string")
+    stored = spark.createDataFrame([(1, 5), (2, 8), (3, 6), (4, 5)], "reservation_id long, room_id long")
+    found = sorted(map(tuple, audit.audit_log_gaps(log, stored).collect()), key=str)
+    assert found == sorted([(2, "repeated"), (2, "room mismatch"), (3, "repeated"), (3, "room mismatch"), (4, "missing"),
+                            (9, "unknown"), (None, "unparsed"), (None, "unparsed")], key=str)

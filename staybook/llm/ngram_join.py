@@ -33,6 +33,7 @@ Copies with equal sets are one set throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,9 @@ SKETCH_BITS = 512
 CELL_ROWS = 256  # sets that are verified together
 FEW = 32
 MEETING_ROWS = 2048  # sets of one combination that are compared by sketch at once
+SENT_KEY = 8  # numbers that a key takes in a broadcast table, beside its cells
+SENT_MOST = 8_000_000  # numbers in one such table
+PASSES_MOST = 8  # with more passes over the texts than this, they are shuffled instead
 FREQUENT = 3  # documents of one batch that make a shingle a candidate for the frequent ones
 FREQUENT_MOST = 200_000  # frequent shingles sent to every task; which ones they are never changes the result
 
@@ -316,11 +320,22 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes[tied]), pa.array(nodes[label[tied]])], names=["src", "dst"])
 
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        """The texts of `wanted` keys with their `cells`. These are small beside the
+        texts, which stay where they are: each pass over them gets a bounded part."""
+        sent = wanted.agg(F.coalesce(F.sum(F.size("cells") + SENT_KEY), F.lit(0))).first()[0]
+        passes = sent // SENT_MOST + 1
+        if passes > PASSES_MOST:
+            return rows.join(wanted, "_key")
+        part = F.pmod(F.xxhash64("_key"), F.lit(passes))
+        return reduce(DataFrame.unionByName, [
+            rows.join(F.broadcast(wanted.where(part == i)), "_key") for i in range(passes)])
+
     def verified(cells: DataFrame) -> DataFrame:
         """The links among sets (`node`) that are in one `cell`."""
         wanted = staged(cells.groupBy("node").agg(F.collect_set("cell").alias("cells"))
                         .join(sets.select("node", "_key"), "node").select("_key", "cells"), "cells")
-        return staged(rows.join(wanted, "_key").select("_text", "cells")
+        return staged(texts_of(wanted).select("_text", "cells")
                       .mapInArrow(load, "cells array<long>, node long, shingles binary")
                       .select(F.explode("cells").alias("cell"), "node", "shingles")
                       .repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, "src long, dst long"), "links")

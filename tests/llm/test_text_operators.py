@@ -61,6 +61,15 @@ def test_join_finds_every_link(docs, nothing, size, percent):
     assert ngram_join.similarity_groups(nothing).count() == 0
 
 
+@pytest.mark.parametrize("most", [8, 1])
+def test_passes_over_the_texts_change_no_group(docs, monkeypatch, most):
+    """Keys are sent to the texts in several passes or, where those are too many, shuffled."""
+    once = sorted(map(str, ngram_join.similarity_groups(docs).collect()))
+    monkeypatch.setattr(ngram_join, "SENT_MOST", 12)
+    monkeypatch.setattr(ngram_join, "PASSES_MOST", most)
+    assert sorted(map(str, ngram_join.similarity_groups(docs).collect())) == once
+
+
 def test_large_groups_are_joined_in_parts(spark, monkeypatch):
     """Families of near copies, some just below the threshold, with cells so small
     that every group is dealt into many."""

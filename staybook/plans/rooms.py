@@ -1,7 +1,8 @@
 """Room analytics: occupancy, free periods, double bookings and stay lengths.
 
-Occupancy turns each stay into the months it occupies, with a bit for each night,
-so a room's month is one row however many stays and nights it has. Free periods merge each room's busy time with `islands`; double bookings pair
+Occupancy turns each stay into the months it occupies, with a bit for each
+night, so a room's month is one row however many stays and nights it has. Free
+periods merge each room's busy time with `islands`; double bookings pair
 stays through the week-bucket interval join, so a busy room is never
 paired with itself as a whole.
 """

@@ -15,6 +15,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staybook.llm import bpe, chat, languages, mixing, neighbours, ngram_join, passages, scoring, secrets, vector_duplicates
 
@@ -249,6 +250,15 @@ def test_scores_prefer_the_corpus(spark, docs, nothing):
     assert scoring.score(nothing, counts, model).count() == 0
 
 
+def test_mixing_weights_are_learnt_from_all_words(spark):
+    """Only the last of 50,001 words has been seen a few times; its gate learns too."""
+    ids = spark.range(50_001)
+    rare = F.col("id") == ids.orderBy(F.xxhash64("id").desc()).first()["id"]
+    counts = ids.select(F.col("id").alias("hash"), F.when(rare, "rarely").otherwise("a").cast("binary").alias("word"),
+                        F.when(rare, 5).otherwise(1).cast("long").alias("n"))
+    assert (scoring.fit(counts).weights[2 * 8 + 2] != 0.25).any()
+
+
 def test_counts_of_all_words_are_used(spark, docs, monkeypatch):
     """Scores are the same however few counts every task has, and the counts are right."""
     counts = scoring.word_counts(docs)

@@ -136,6 +136,20 @@ def test_texts_that_share_an_id_are_compared(spark):
     assert [(r["doc_id"], r["same_as"]) for r in found] == [(1, 1)] * 2
 
 
+def test_exact_repeats_are_found_among_many_that_share_a_phrase(spark):
+    """Each of 40 pairs shares 51 words, 40 of which all documents have."""
+    phrase = " ".join(f"common{i}" for i in range(40))
+    rows = []
+    for i in range(80):
+        own = " ".join(f"pair{i // 2}x{j}" for j in range(11))
+        rows.append((i, " ".join([*(f"before{i}x{j}" for j in range(20)), phrase, own, *(f"after{i}x{j}" for j in range(20))])))
+    found = {r["doc_id"]: r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sorted(found) == list(range(80))
+    for i, r in found.items():
+        assert r["same_as"] == i ^ 1
+        assert any(p["start"] <= 20 and p["end"] >= 71 for p in r["passages"])
+
+
 def test_secrets_are_counted_by_kind_wherever_they_stand(spark, scratch):
     """The credentials are made up for the test."""
     access, digits = "AKIA" + "Q7" * 9, "0123456789abcdef" * 2

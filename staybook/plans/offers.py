@@ -1,9 +1,10 @@
 """Free rooms for requests whose own room is taken.
 
 Rooms of one hotel and type are interchangeable and form a class, kept in order
-of price. A request meets only the stays of its class that its dates collide
-with; the rooms left over in the class are free. So no request is paired with
-the rooms it could have, nor with other requests.
+of price. Only requests whose own room is taken, which the stays of that room
+tell, meet the stays of their class that their dates collide with; the rooms left
+over in the class are free. So no request is paired with the rooms it could have,
+nor with other requests.
 """
 
 from __future__ import annotations
@@ -28,14 +29,17 @@ def offer_alternative_rooms(requests: DataFrame, db: Mapping[str, DataFrame]) ->
         .agg(F.min("room_id").alias("class"), by_price.alias("by_price"))  # at most the rooms of one hotel
     rooms = classes.select("class", F.posexplode("by_price").alias("place", "room")) \
         .select("class", "place", F.col("room.room_id").alias("room_id"))
-    wanted = conform_reservation_requests(requests).where(stay_columns_valid()).select(
-        "seq", "room_id", F.col("checkin_date").alias("_a"), F.col("checkout_date").alias("_b")).join(rooms, "room_id") \
-        .drop("place")
-    stays = db["reservations"].select(
-        "room_id", F.col("checkin_date").alias("_c"), F.col("checkout_date").alias("_d")).join(rooms, "room_id") \
-        .withColumnRenamed("room_id", "_room")
-    clashes = overlapping_pairs(wanted, stays, "class", ("_a", "_b"), ("_c", "_d"),
-                                stays_conflict(F.col("_a"), F.col("_b"), F.col("_c"), F.col("_d")))
+    requests = conform_reservation_requests(requests).where(stay_columns_valid()).select(
+        "seq", "room_id", F.col("checkin_date").alias("_a"), F.col("checkout_date").alias("_b"))
+    stored = db["reservations"].select("room_id", F.col("checkin_date").alias("_c"), F.col("checkout_date").alias("_d"))
+    spans = ("_a", "_b"), ("_c", "_d")
+    collide = stays_conflict(F.col("_a"), F.col("_b"), F.col("_c"), F.col("_d"))
+    refused = overlapping_pairs(requests, stored, "room_id", *spans, collide) \
+        .select(F.col("seq").alias("_seq"), F.col("room_id").alias("_own")).distinct()
+    wanted = requests.join(refused, F.col("seq").eqNullSafe(F.col("_seq")) & (F.col("room_id") == F.col("_own")), "left_semi") \
+        .join(rooms, "room_id").drop("place")
+    stays = stored.join(rooms, "room_id").withColumnRenamed("room_id", "_room")
+    clashes = overlapping_pairs(wanted, stays, "class", *spans, collide)
     taken = clashes.groupBy("class", "seq", "room_id").agg(
         F.collect_set("place").alias("taken"), F.bool_or(F.col("_room") == F.col("room_id")).alias("own")).where("own")
     free = F.array_except(F.sequence(F.lit(0), F.size("by_price") - 1), F.col("taken"))

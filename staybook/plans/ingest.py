@@ -6,6 +6,10 @@ materialised as tables in the shared checkpoint folder before anything is
 written, so the appended rows, the audit-log rows and the quarantine all
 come from the same decisions even when a task is retried.
 
+Whole rows are shuffled as rarely as possible. What only a few requests have,
+an unknown parent or a repeated key, is staged as a small table first, which
+Spark can broadcast; rooms are given out over keys and dates alone.
+
 `on_error="reject"` treats each request as its own insert: bad ones go to
 the quarantine with a reason. `on_error="raise"` refuses the whole batch if
 any request is bad, before anything is written.
@@ -21,6 +25,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staybook.functions.columns import ROOM_TAKEN
 from staybook.operators import availability
 from staybook.operators.audit import log_rows, run_time
 from staybook.operators.ids import assign_ids, largest_id
@@ -49,6 +54,8 @@ class IngestResult:
     rows: DataFrame  # accepted rows, in the target table's schema
     quarantine: DataFrame  # rejected requests as sent, with `reason`
     log: DataFrame | None = None  # audit-log rows (reservations only)
+    requests: DataFrame | None = None  # every request in the target table's schema, with `seq, reason` (reservations only)
+    clashes: DataFrame | None = None  # `seq, reservation_id` of stored stays that requests collide with (reservations only)
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -63,6 +70,34 @@ def _missing_reasons(refs: list[tuple[str, str]]) -> F.Column:
     return F.coalesce(*[F.when(F.col(f"_missing_{c}"), F.lit(f"unknown {c}")) for c, _ in refs])
 
 
+def _with_missing(batch: DataFrame, refs: list[tuple[str, str]], db: Mapping[str, DataFrame]) -> DataFrame:
+    """`flag_missing_parents` for a staged batch, looked up once for each value."""
+    unknown = None
+    for column, parent in refs:
+        values = batch.select(column).where(F.col(column).isNotNull()).distinct()
+        part = flag_missing_parents(values, [(column, parent)], db).where(F.col(f"_missing_{column}")) \
+            .select(F.lit(column).alias("_column"), F.col(column).cast("bigint").alias("_value"))
+        unknown = part if unknown is None else unknown.unionByName(part)
+    unknown = _materialise(unknown)
+    for column, _ in refs:
+        gone = unknown.where(F.col("_column") == column).select(F.col("_value").alias(f"_gone_{column}"))
+        batch = batch.join(gone, F.col(column) == F.col(f"_gone_{column}"), "left") \
+            .withColumn(f"_missing_{column}", F.col(f"_gone_{column}").isNotNull()).drop(f"_gone_{column}")
+    return batch
+
+
+def _repeated_keys(batch: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """`seq, _dup` for requests whose supplied key is taken."""
+    return _materialise(check_primary_key(batch, key, stored).where(~F.col("accepted"))
+                        .select("seq", F.lit(f"duplicate {key}").alias("_dup")))
+
+
+def _quarantine(raw: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Refused requests as sent, once each. Copies share their `seq`, so they meet
+    in the join already."""
+    return raw.join(decisions.where(F.col("reason").isNotNull()).select("seq", "reason"), "seq").distinct()
+
+
 def _strict(decisions: DataFrame, on_error: str) -> None:
     if on_error not in ("reject", "raise"):
         raise ValueError("on_error must be 'reject' or 'raise'")
@@ -82,36 +117,31 @@ def ingest_reservations(raw: DataFrame, db: Mapping[str, DataFrame], on_error: s
     typed = typed_reservation_requests(raw)
     required = [c for c in TABLES["reservations"].columns if c != "reservation_id"]
     checked = _materialise(typed.withColumn("_reason", problems(typed, required)))
-    passing = checked.where(F.col("_reason").isNull())
-    pk = check_primary_key(passing, "reservation_id", db["reservations"]) \
-        .where(~F.col("accepted")).select("seq", F.lit("duplicate reservation_id").alias("_dup"))
-    flagged = flag_missing_parents(checked, RESERVATION_REFS, db).join(pk, "seq", "left")
+    pk = _repeated_keys(checked.where(F.col("_reason").isNull()), "reservation_id", db["reservations"])
+    flagged = _with_missing(checked, RESERVATION_REFS, db).join(pk, "seq", "left")
     reason = _first_reason(F.col("_reason"), F.col("_dup"), _missing_reasons(RESERVATION_REFS))
-    verdict = flagged.withColumn("_reason", reason).drop(
-        "_dup", *[c for c in flagged.columns if c.startswith("_missing_")])
-    verdict = _materialise(verdict)
+    verdict = flagged.select("seq", *TABLES["reservations"].columns, reason.alias("_reason"))
 
     survivors = verdict.where(F.col("_reason").isNull())
-    admitted = availability.admit(survivors, db["reservations"])
-    decided = _materialise(verdict.join(admitted, "seq", "left").withColumn(
-        "_reason", F.coalesce(F.col("_reason"), F.col("reason"))).drop("accepted", "reason"))
+    clashes = _materialise(availability.stored_clashes(
+        survivors, db["reservations"].select("reservation_id", *availability.STAY)))
+    supplied = checked.where(F.col("reservation_id").isNotNull()).select("seq", "reservation_id")
+    admitted = _materialise(availability.admitted(survivors, clashes).join(supplied, "seq", "left"))
     floor = max(id_floor, largest_id((db["reservations"], "reservation_id"),
                                      (checked, "reservation_id")))
-    accepted_ids = assign_ids(decided.where(F.col("_reason").isNull()).select("seq", "reservation_id"),
-                              "reservation_id", floor).withColumnRenamed("reservation_id", "_new_id")
-    decided = decided.join(accepted_ids, "seq", "left").withColumn(
-        "reservation_id", F.coalesce(F.col("_new_id"), F.col("reservation_id"))).drop("_new_id")
-    decided = _materialise(decided)
-
-    decisions = decided.select("seq", "reservation_id", F.col("_reason").isNull().alias("accepted"),
-                               F.col("_reason").alias("reason"))
+    accepted_ids = assign_ids(admitted, "reservation_id", floor).withColumnRenamed("reservation_id", "_new_id")
+    taken = F.when(F.col("_new_id").isNull(), F.lit(ROOM_TAKEN))
+    decided = _materialise(verdict.join(accepted_ids, "seq", "left")
+                           .withColumn("reason", F.coalesce(F.col("_reason"), taken))
+                           .withColumn("reservation_id", F.coalesce(F.col("_new_id"), F.col("reservation_id")))
+                           .drop("_new_id", "_reason"))
+
+    decisions = decided.select("seq", "reservation_id", F.col("reason").isNull().alias("accepted"), "reason")
     _strict(decisions, on_error)
-    rows = decided.where(F.col("_reason").isNull()).select(*TABLES["reservations"].columns)
+    rows = decided.where(F.col("reason").isNull()).select(*TABLES["reservations"].columns)
     first_log = largest_id((db["audit_log"], "log_id")) + 1
     log = log_rows(rows, first_log, run_time(now))
-    quarantine = raw.distinct().join(decided.select("seq", F.col("_reason").alias("reason"))
-                                     .where(F.col("reason").isNotNull()), "seq")
-    return IngestResult(decisions, rows, quarantine, log)
+    return IngestResult(decisions, rows, _quarantine(raw, decisions), log, decided, clashes)
 
 
 def ingest_payments(raw: DataFrame, db: Mapping[str, DataFrame],

@@ -15,7 +15,6 @@ from staybook.operators import availability
 from staybook.operators.audit import log_rows, run_time
 from staybook.operators.ids import assign_ids, largest_id
 from staybook.plans import ingest
-from staybook.plans.typed import typed_reservation_requests
 from staybook.sources.catalog import TABLES
 from staybook.sources.tables import Database, materialise
 
@@ -62,16 +61,15 @@ def fill_cancelled_rooms(raw: DataFrame, refused: ingest.IngestResult, db: Mappi
     room was taken, where cancelled bookings have left it free. They are taken in
     order of `seq`; bookings that were not cancelled, those that the ingest
     accepted and those booked here before keep their rooms."""
-    reason = refused.decisions.select("seq", "reason").where(F.col("reason") == ROOM_TAKEN)
-    waiting = materialise(typed_reservation_requests(raw).join(reason, "seq", "left_semi")
-                          .select("seq", *TABLES["reservations"].columns), "waiting-requests")
-    stays = ["room_id", "checkin_date", "checkout_date"]
-    held = db["reservations"].join(db["cancellations"], "reservation_id", "left_anti").select(stays) \
-        .unionByName(refused.rows.select(stays))
-    decided = materialise(waiting.join(availability.admit(waiting, held), "seq"), "filled-rooms")
+    waiting = refused.requests.where(F.col("reason") == ROOM_TAKEN).select("seq", *TABLES["reservations"].columns)
+    # the ingest has found the stored stays in the way of each request, so they are not searched again
+    blocked = refused.clashes.join(db["cancellations"], "reservation_id", "left_anti")
+    free = waiting.join(blocked.select("seq"), "seq", "left_anti")
+    booked = materialise(availability.admit(free, refused.rows).where("accepted").select("seq", "accepted"), "filled-rooms")
     top = largest_id((db["reservations"], "reservation_id"), (refused.rows, "reservation_id"), (raw, "reservation_id"))
-    rows = materialise(assign_ids(decided.where("accepted").select("seq", *TABLES["reservations"].columns),
-                                  "reservation_id", top).select(TABLES["reservations"].columns), "filled-rows")
+    rows = materialise(assign_ids(waiting.join(booked, "seq", "left_semi"), "reservation_id", top)
+                       .select(TABLES["reservations"].columns), "filled-rows")
+    decisions = waiting.select("seq", "room_id").join(booked, "seq", "left") \
+        .select("seq", "room_id", F.coalesce("accepted", F.lit(False)).alias("booked"))
     first_log = largest_id((db["audit_log"], "log_id"), (refused.log, "log_id")) + 1
-    return FilledRooms(decided.select("seq", "room_id", F.col("accepted").alias("booked")), rows,
-                       log_rows(rows, first_log, run_time(now)))
+    return FilledRooms(decisions, rows, log_rows(rows, first_log, run_time(now)))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from staybook.operators import audit
 from staybook.operators.graph import connected_components
+from staybook.operators import intervals
 from staybook.operators.ids import assign_ids, rank_by
 from staybook.operators.intervals import islands, occupied_dates, occupied_months, overlapping_pairs
 
@@ -68,6 +69,14 @@ def test_pairs_of_any_length_meet_once(spark, seed):
     assert sorted((r["x"], r["y"]) for r in got.collect()) == sorted(want) != []
 
 
+def test_short_stays_are_not_copied_for_longer_ones(spark):
+    """Stays of a few weeks on one side leave each stay of the other in its own bucket."""
+    ends = "SELECT id, TIMESTAMP_NTZ'2024-01-0{0} 12:00:00' AS a, TIMESTAMP_NTZ'2024-0{1} 12:00:00' AS b FROM range(9)"
+    short, long = spark.sql(ends.format(3, "1-04")), spark.sql(ends.format(3, "2-20"))
+    spans = [intervals._spans(df, "a", "b", "_x") for df in (short, long)]
+    assert intervals._placed(spans[0], "_x", intervals._classes(spans[1], "_x")).count() == 9
+
+
 def brute_islands(rows, touching_splits):
     """rows: (key, lo, hi, order) -> {order: first order of its run}."""
     out = {}

@@ -12,9 +12,11 @@ from helpers import canonical, spark_rows
 from seed import seed_database, ts
 from staybook import jobs
 from staybook.functions.columns import ROOM_TAKEN
+from staybook.operators import availability
 from staybook.operators.conform import conform_reservation_requests
+from staybook.operators.intervals import overlapping_pairs
 from staybook.plans import ingest, loads, models, privacy
-from staybook.sources.catalog import RAW_SCHEMAS
+from staybook.sources.catalog import RAW_SCHEMAS, TABLES
 from staybook.sources.tables import load_db
 
 
@@ -86,6 +88,20 @@ def test_cancelled_rooms_are_filled_in_order(spark, odd):
     assert loads.fill_cancelled_rooms(raw, result, kept).rows.count() == 0
 
 
+def test_filling_rooms_does_not_search_the_stored_stays_again(spark, day, monkeypatch):
+    db = day.with_tables(cancellations=spark.createDataFrame([], TABLES["cancellations"].schema))
+    result = ingest.ingest_reservations(db["reservation_requests"], db)
+    searched = []
+
+    def watched(left, right, *rest):
+        searched.append(right.count())
+        return overlapping_pairs(left, right, *rest)
+
+    monkeypatch.setattr(availability, "overlapping_pairs", watched)
+    loads.fill_cancelled_rooms(db["reservation_requests"], result, db)
+    assert searched == [result.rows.count()]
+
+
 def test_erasing_twice_changes_nothing(spark, small):
     db = load_db(spark, small)
     once = privacy.erase_inactive_guests(db)

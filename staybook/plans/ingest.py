@@ -156,18 +156,16 @@ def ingest_payments(raw: DataFrame, db: Mapping[str, DataFrame],
     bad_type = F.when(F.col("_bad_paymenttype_id"), F.lit("invalid value: paymenttype_id"))
     required = [c for c in TABLES["payments"].columns if c != "payment_id"]
     nulls = problems(filled.drop("_bad_payment_date", "_bad_paymenttype_id"), required)
-    flagged = flag_missing_parents(filled, PAYMENT_REFS, db)
-    reason = _first_reason(F.col("_date_reason"), bad_type, _missing_reasons(PAYMENT_REFS), nulls)
-    verdict = flagged.withColumn("_reason", reason)
-    verdict = _materialise(verdict.select(
-        "seq", *TABLES["payments"].columns, "_reason"))
+    filled = _materialise(filled.select("seq", *TABLES["payments"].columns, "_date_reason", bad_type.alias("_bad_type"),
+                                        nulls.alias("_nulls")))
+    flagged = _with_missing(filled, PAYMENT_REFS, db)
+    reason = _first_reason(F.col("_date_reason"), F.col("_bad_type"), _missing_reasons(PAYMENT_REFS), F.col("_nulls"))
+    verdict = flagged.select("seq", *TABLES["payments"].columns, reason.alias("_reason"))
 
     survivors = verdict.where(F.col("_reason").isNull())
-    pk = check_primary_key(survivors, "payment_id", db["payments"]) \
-        .where(~F.col("accepted")).select("seq", F.lit("duplicate payment_id").alias("_dup"))
-    decided = _materialise(verdict.join(pk, "seq", "left")
-                           .withColumn("_reason", F.coalesce(F.col("_reason"), F.col("_dup")))
-                           .drop("_dup"))
+    pk = _repeated_keys(survivors, "payment_id", db["payments"])
+    decided = verdict.join(pk, "seq", "left") \
+        .withColumn("_reason", F.coalesce(F.col("_reason"), F.col("_dup"))).drop("_dup")
     floor = max(id_floor, largest_id((db["payments"], "payment_id"), (typed, "payment_id")))
     new_ids = assign_ids(decided.where(F.col("_reason").isNull()).select("seq", "payment_id"),
                          "payment_id", floor).withColumnRenamed("payment_id", "_new_id")
@@ -183,9 +181,7 @@ def ingest_payments(raw: DataFrame, db: Mapping[str, DataFrame],
         ok.alias("accepted"), F.col("_reason").alias("reason"))
     _strict(decisions, on_error)
     rows = decided.where(ok).select(*TABLES["payments"].columns)
-    quarantine = raw.distinct().join(decided.select("seq", F.col("_reason").alias("reason"))
-                                     .where(F.col("reason").isNotNull()), "seq")
-    return IngestResult(decisions, rows, quarantine)
+    return IngestResult(decisions, rows, _quarantine(raw, decisions))
 
 
 def ingest_guests(raw: DataFrame, db: Mapping[str, DataFrame],
@@ -194,12 +190,9 @@ def ingest_guests(raw: DataFrame, db: Mapping[str, DataFrame],
     typed = typed_guest_signups(raw)
     required = [c for c in TABLES["customers"].columns if c != "customer_id"]
     checked = _materialise(typed.withColumn("_reason", problems(typed, required)))
-    passing = checked.where(F.col("_reason").isNull())
-    pk = check_primary_key(passing, "customer_id", db["customers"]) \
-        .where(~F.col("accepted")).select("seq", F.lit("duplicate customer_id").alias("_dup"))
-    decided = _materialise(checked.join(pk, "seq", "left")
-                           .withColumn("_reason", F.coalesce(F.col("_reason"), F.col("_dup")))
-                           .drop("_dup"))
+    pk = _repeated_keys(checked.where(F.col("_reason").isNull()), "customer_id", db["customers"])
+    decided = checked.join(pk, "seq", "left") \
+        .withColumn("_reason", F.coalesce(F.col("_reason"), F.col("_dup"))).drop("_dup")
     floor = max(id_floor, largest_id((db["customers"], "customer_id"), (checked, "customer_id")))
     new_ids = assign_ids(decided.where(F.col("_reason").isNull()).select("seq", "customer_id"),
                          "customer_id", floor).withColumnRenamed("customer_id", "_new_id")
@@ -212,9 +205,7 @@ def ingest_guests(raw: DataFrame, db: Mapping[str, DataFrame],
                                F.col("_reason").alias("reason"))
     _strict(decisions, on_error)
     rows = decided.where(ok).select(*TABLES["customers"].columns)
-    quarantine = raw.distinct().join(decided.select("seq", F.col("_reason").alias("reason"))
-                                     .where(F.col("reason").isNotNull()), "seq")
-    return IngestResult(decisions, rows, quarantine)
+    return IngestResult(decisions, rows, _quarantine(raw, decisions))
 
 
 def write_ingest(result: IngestResult, target: str, table: str, batch: str) -> None:

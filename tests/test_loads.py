@@ -102,6 +102,21 @@ def test_filling_rooms_does_not_search_the_stored_stays_again(spark, day, monkey
     assert searched == [result.rows.count()]
 
 
+def test_refused_rows_are_shuffled_once(spark, day):
+    """A payment for an unknown booking, made up for this test and sent twice, is kept once."""
+    raw = day["payment_requests"].where("seq = 3")
+    raw = raw.unionByName(raw)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        refused = ingest.ingest_payments(raw, day).quarantine
+        plan = refused._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # the requests and the reasons
+        assert [r["seq"] for r in refused.collect()] == [3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_erasing_twice_changes_nothing(spark, small):
     db = load_db(spark, small)
     once = privacy.erase_inactive_guests(db)
